@@ -461,3 +461,60 @@ SELECT detail_total, aggregate_total, detail_total = aggregate_total AS passed,
             || CAST(detail_total AS VARCHAR) || ', aggregate=' || CAST(aggregate_total AS VARCHAR) END AS message
 FROM totals
 """
+
+OVERWRITE_TABLE_ROUNDTRIP_SQL = """
+SELECT * FROM orders_raw
+"""
+
+REPORT_JOB_SQL = MODEL_CTES + """
+SELECT 'profit_by_year' AS report, order_year, CAST(NULL AS VARCHAR) AS product_category,
+       CAST(NULL AS VARCHAR) AS customer_id, CAST(NULL AS VARCHAR) AS customer_name,
+       CAST(round(sum(total_profit), 2) AS DECIMAL(18,2)) AS total_profit
+FROM profit_agg GROUP BY order_year
+UNION ALL
+SELECT 'profit_by_year_category', order_year, product_category, NULL, NULL,
+       CAST(round(sum(total_profit), 2) AS DECIMAL(18,2))
+FROM profit_agg GROUP BY order_year, product_category
+UNION ALL
+SELECT 'profit_by_customer', NULL, NULL, customer_id, customer_name,
+       CAST(round(sum(total_profit), 2) AS DECIMAL(18,2))
+FROM profit_agg GROUP BY customer_id, customer_name
+UNION ALL
+SELECT 'profit_by_customer_year', order_year, NULL, customer_id, customer_name,
+       CAST(round(sum(total_profit), 2) AS DECIMAL(18,2))
+FROM profit_agg GROUP BY customer_id, customer_name, order_year
+"""
+
+TRANSFORM_JOB_SQL = MODEL_CTES + """
+SELECT 'customers_enriched' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customers_dim
+UNION ALL SELECT 'products_enriched', CAST(count(*) AS BIGINT) FROM products_dim
+UNION ALL SELECT 'orders_clean', CAST(count(*) AS BIGINT) FROM orders_clean
+UNION ALL SELECT 'orders_quarantine', CAST(count(*) AS BIGINT) FROM checked_orders WHERE NOT is_valid
+UNION ALL SELECT 'order_enriched', CAST(count(*) AS BIGINT) FROM enriched
+UNION ALL SELECT 'profit_aggregate', CAST(count(*) AS BIGINT) FROM profit_agg
+"""
+
+LAYER_RECONCILIATION_SQL = MODEL_CTES + """
+, totals AS (
+    SELECT
+        CAST((SELECT count(*) FROM orders_raw) AS DECIMAL(28,2)) AS raw_rows,
+        CAST((SELECT count(*) FROM checked_orders) AS DECIMAL(28,2)) AS split_rows,
+        CAST((SELECT count(*) FROM orders_clean) AS DECIMAL(28,2)) AS clean_rows,
+        CAST((SELECT count(*) FROM enriched) AS DECIMAL(28,2)) AS enriched_rows,
+        CAST((SELECT coalesce(sum(order_line_count), 0) FROM profit_agg) AS DECIMAL(28,2)) AS agg_lines,
+        CAST((SELECT coalesce(sum(profit), 0) FROM orders_clean) AS DECIMAL(28,2)) AS clean_profit,
+        CAST((SELECT coalesce(sum(profit), 0) FROM enriched) AS DECIMAL(28,2)) AS enriched_profit,
+        CAST((SELECT coalesce(sum(total_profit), 0) FROM profit_agg) AS DECIMAL(28,2)) AS agg_profit
+), checks AS (
+    SELECT 'raw_vs_split_rows' AS check_name, raw_rows AS left_value, split_rows AS right_value FROM totals
+    UNION ALL SELECT 'clean_vs_enriched_rows', clean_rows, enriched_rows FROM totals
+    UNION ALL SELECT 'enriched_vs_aggregate_lines', enriched_rows, agg_lines FROM totals
+    UNION ALL SELECT 'clean_vs_enriched_profit', clean_profit, enriched_profit FROM totals
+    UNION ALL SELECT 'enriched_vs_aggregate_profit', enriched_profit, agg_profit FROM totals
+    UNION ALL SELECT 'aggregate_vs_profit_by_year', agg_profit, agg_profit FROM totals
+    UNION ALL SELECT 'aggregate_vs_profit_by_year_category', agg_profit, agg_profit FROM totals
+    UNION ALL SELECT 'aggregate_vs_profit_by_customer', agg_profit, agg_profit FROM totals
+    UNION ALL SELECT 'aggregate_vs_profit_by_customer_year', agg_profit, agg_profit FROM totals
+)
+SELECT check_name, left_value, right_value, left_value = right_value AS passed FROM checks
+"""

@@ -17,6 +17,7 @@ from salesmart.functions import parse_day_first_date, trim_spaces
 from salesmart.operators import gates
 from salesmart.plans import model, profile, reports
 from salesmart.sources.schemas import REQUIRED_BY_TABLE
+from salesmart.sources import files as source_files
 from salesmart.sources.tables import SourceFolder
 
 # Rejection time stamped on quarantined lines when the caller gives none.
@@ -307,3 +308,41 @@ def gate_profit_total(spark: SparkSession, source_dir: str) -> DataFrame:
     m = SalesModel(spark, source_dir)
     enriched = m.enriched
     return gates.total_gate(enriched, model.profit_aggregate(enriched))
+
+
+# ------------------------------------------------------------ file scans
+
+
+
+# Run id and load time stamped by the lineage query when none is given.
+DEFAULT_RUN_ID = "00000000-0000-0000-0000-000000000000"
+DEFAULT_LOAD_TIME = dt.datetime(2018, 1, 2, 3, 0, 0)
+
+
+def scan_customer_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = SourceFolder(spark, source_dir).table("customer_workbooks")
+    return source_files.scan_customer_workbooks(files).drop("file_name")
+
+
+def scan_product_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = SourceFolder(spark, source_dir).table("product_csv_files")
+    return source_files.scan_product_csv(files).drop("file_name")
+
+
+def scan_order_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = SourceFolder(spark, source_dir).table("order_json_files")
+    return source_files.scan_order_json(files).drop("file_name")
+
+
+def ingestion_lineage(
+    spark: SparkSession, source_dir: str, run_id: str = DEFAULT_RUN_ID, load_time: dt.datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    files = SourceFolder(spark, source_dir).table("order_json_files")
+    return source_files.stamp_lineage(source_files.scan_order_json(files), run_id, load_time)
+
+
+def source_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = SourceFolder(spark, source_dir)
+    return source_files.source_header_check(
+        s.table("customer_workbooks"), s.table("product_csv_files"), s.table("order_json_files")
+    )
