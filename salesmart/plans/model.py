@@ -230,7 +230,10 @@ def order_rules(repeated_flag: str = "_repeated_row_id") -> list[Rule]:
     ]
 
 
-RULE_CODES = tuple(r.code for r in order_rules())
+
+def rule_codes() -> tuple[str, ...]:
+    """The rule codes in reporting order."""
+    return tuple(r.code for r in order_rules())
 
 
 def check_typed_orders(typed: DataFrame) -> DataFrame:
