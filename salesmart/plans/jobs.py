@@ -308,10 +308,11 @@ def write_by_year(enriched: DataFrame, path: str) -> None:
 
 
 def read_by_year(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read a folder written by ``write_by_year``; with ``schema`` the columns
+    come back in its order (a partition column is otherwise read last)."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def partitioned_enriched_write(spark: SparkSession, source_dir: str) -> DataFrame:
