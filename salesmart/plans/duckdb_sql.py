@@ -97,6 +97,7 @@ products_dim AS (
 ),
 ord_typed AS (
     SELECT
+        ingestion_timestamp,
         CAST(row_id AS BIGINT) AS row_id,
         trim(order_id, ' ') AS order_id,
         CASE WHEN regexp_matches(trim(order_date, ' '), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
@@ -120,7 +121,7 @@ ord_marked AS (
 ),
 checked AS (
     SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_id,
-           quantity, price, discount, profit, order_year,
+           quantity, price, discount, profit, order_year, ingestion_timestamp,
            concat_ws('|',
                CASE WHEN row_id IS NULL THEN 'MISSING_ROW_ID' END,
                CASE WHEN repeated THEN 'DUPLICATE_ROW_ID' END,
@@ -138,9 +139,12 @@ checked AS (
                CASE WHEN profit IS NULL THEN 'MISSING_PROFIT' END) AS dq_error_reason
     FROM ord_marked
 ),
-checked_orders AS (
+checked_lineage AS (
     SELECT *, dq_error_reason = '' AS is_valid FROM checked
 ),
+checked_orders AS (
+    SELECT * EXCLUDE (ingestion_timestamp) FROM checked_lineage
+),
 orders_clean AS (
     SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_id,
            quantity, price, discount, profit, order_year
@@ -205,6 +209,18 @@ PARSE_ORDER_DATES_SQL = MODEL_CTES + """
 SELECT row_id, order_date, ship_date, order_year FROM ord_marked
 """
 
+LATE_LINE_PROFIT_BY_LOAD_MONTH_SQL = MODEL_CTES + """
+, months AS (
+    SELECT *, date_trunc('month', CAST(timezone('UTC', ingestion_timestamp) AS DATE)) AS load_month
+    FROM checked_lineage WHERE is_valid
+)
+SELECT CAST(load_month AS DATE) AS load_month, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(*) FILTER (WHERE order_date < load_month - INTERVAL 1 MONTH) AS BIGINT) AS late_lines,
+       CAST(coalesce(sum(profit) FILTER (WHERE order_date < load_month - INTERVAL 1 MONTH), 0) AS DECIMAL(28,2))
+           AS late_profit
+FROM months GROUP BY load_month
+"""
+
 TYPE_ORDER_NUMBERS_SQL = MODEL_CTES + """
 SELECT row_id, quantity, price, discount, profit FROM ord_typed
 """

@@ -186,8 +186,11 @@ def product_dimension(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- orders
 
 
-def typed_orders(raw: DataFrame) -> DataFrame:
-    """Standardized keys, parsed dates and typed numbers, one row per source row."""
+def typed_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Standardized keys, parsed dates and typed numbers, one row per source row.
+
+    ``keep`` names source columns (such as lineage) passed through unchanged.
+    """
     check_required_columns(raw, ORDER_REQUIRED)
     types = {f.name: f.dataType for f in raw.schema.fields}
     order_date = parse_day_first_date("order_date")
@@ -204,6 +207,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
         to_decimal("discount", 5, 2).alias("discount"),
         round_half_up(to_decimal("profit", 18, 4), 2).alias("profit"),
         F.year(order_date).cast("int").alias("order_year"),
+        *[F.col(k) for k in keep],
     )
 
 
@@ -236,17 +240,18 @@ def rule_codes() -> tuple[str, ...]:
     return tuple(r.code for r in order_rules())
 
 
-def check_typed_orders(typed: DataFrame) -> DataFrame:
+def check_typed_orders(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach dq_error_reason and is_valid to typed order lines."""
     flag = "_repeated_row_id"
     marked = mark_repeated_keys(typed, "row_id", flag)
     checked = apply_rules(marked, order_rules(flag))
-    return checked.select(*ORDER_COLUMNS, "dq_error_reason", "is_valid")
+    return checked.select(*ORDER_COLUMNS, "dq_error_reason", "is_valid", *keep)
 
 
-def checked_orders(raw: DataFrame) -> DataFrame:
-    """Every order line, standardized and typed, with its rule failures."""
-    return check_typed_orders(typed_orders(raw))
+def checked_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every order line, standardized and typed, with its rule failures;
+    ``keep`` passes source columns such as lineage through."""
+    return check_typed_orders(typed_orders(raw, keep), keep)
 
 
 def duplicate_row_ids(raw: DataFrame) -> DataFrame:

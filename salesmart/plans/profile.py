@@ -140,3 +140,26 @@ def lineage_row_counts(orders_raw: DataFrame) -> DataFrame:
         F.count_distinct("row_id").alias("row_ids"),
         F.count(F.when(late, 1)).cast("bigint").alias("late_rows"),
     )
+
+
+def late_line_profit_by_load_month(orders_raw: DataFrame) -> DataFrame:
+    """Valid lines per load month, and those delivered late with their profit.
+
+    A line is late when its order date falls before the first day of the
+    month preceding its load month, i.e. it restates a month that was
+    already reported. Months are UTC calendar months of the load time.
+    """
+    from salesmart.plans import model
+
+    checked = model.checked_orders(orders_raw, keep=("ingestion_timestamp",)).where(F.col("is_valid"))
+    load_month = F.trunc(utc_date(F.col("ingestion_timestamp")), "month")
+    late = F.col("order_date") < F.add_months(F.col("load_month"), -1)
+    return (
+        checked.withColumn("load_month", load_month)
+        .groupBy("load_month")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count(F.when(late, 1)).cast("bigint").alias("late_lines"),
+            F.coalesce(F.sum(F.when(late, F.col("profit"))), F.lit(0)).cast("decimal(28,2)").alias("late_profit"),
+        )
+    )

@@ -279,6 +279,10 @@ def approx_product_variant_counts(spark: SparkSession, source_dir: str) -> DataF
     return profile.approx_product_variant_counts(model.prepare_products(SourceFolder(spark, source_dir).products))
 
 
+def late_line_profit_by_load_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.late_line_profit_by_load_month(SourceFolder(spark, source_dir).orders)
+
+
 def lineage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.lineage_row_counts(SourceFolder(spark, source_dir).orders)
 

@@ -45,6 +45,7 @@ CASES = {
     "lookup_status_counts": (q.lookup_status_counts, sql.LOOKUP_STATUS_COUNTS_SQL),
     "loss_lines_by_year_category": (q.loss_lines_by_year_category, sql.LOSS_LINES_BY_YEAR_CATEGORY_SQL),
     "lineage_row_counts": (q.lineage_row_counts, sql.LINEAGE_ROW_COUNTS_SQL),
+    "late_line_profit_by_load_month": (q.late_line_profit_by_load_month, sql.LATE_LINE_PROFIT_BY_LOAD_MONTH_SQL),
 }
 ORDERED = {"profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year"}
 
