@@ -25,6 +25,7 @@ CASES = {
     "customer_dimension": (q.customer_dimension, sql.CUSTOMER_DIMENSION_SQL),
     "product_dimension": (q.product_dimension, sql.PRODUCT_DIMENSION_SQL),
     "enriched_orders": (q.enriched_orders, sql.ENRICHED_ORDERS_SQL),
+    "lookup_broadcast": (q.lookup_broadcast, sql.ENRICHED_ORDERS_SQL),
     "profit_aggregate": (q.profit_aggregate, sql.PROFIT_AGGREGATE_SQL),
     "profit_by_year": (q.profit_by_year, sql.PROFIT_BY_YEAR_SQL),
     "profit_by_year_category": (q.profit_by_year_category, sql.PROFIT_BY_YEAR_CATEGORY_SQL),
