@@ -200,15 +200,26 @@ def full_refresh(
     sales_namespace: str,
     run_id: str,
     load_time: dt.datetime,
+    raise_on_gate: bool = True,
 ) -> DataFrame:
     """Ingest, transform the raw tables just written, then run the reports.
 
-    Returns the row counts of the nine written tables.
+    Returns the row counts of the written tables: all nine, or, when a gate
+    stops the transform and ``raise_on_gate`` is false, the three raw tables
+    (the sales tables are left untouched). By default the gate's error is
+    raised after the raw tables are written.
     """
     raw_counts = ingest_landing(spark, landing_root, raw_namespace, run_id, load_time).drop("run_id")
-    sales_counts = transform_from_namespace(spark, raw_namespace, sales_namespace, load_time)
+    raw_rows = raw_counts.collect()
+    written = spark.createDataFrame(raw_rows, raw_counts.schema)
+    try:
+        sales_counts = transform_from_namespace(spark, raw_namespace, sales_namespace, load_time)
+    except gates.GateError:
+        if raise_on_gate:
+            raise
+        return written
     report_job(spark, qualified(sales_namespace, "profit_aggregate")).count()
-    return raw_counts.unionByName(sales_counts)
+    return written.unionByName(sales_counts)
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
