@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import Stager
-from salesmart.llm import language, lines, packing, templates
+from salesmart.llm import language, lines, near_copies, packing, templates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,6 +22,12 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each group of near copies."""
+    groups = near_copies.near_copy_groups(docs).filter(F.col("doc_id") != F.col("component_id"))
+    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     found = templates.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -36,6 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("language", keep_known_languages),
     ("common_lines", drop_common_lines),
+    ("near_copies", keep_one_of_near_copies),
     ("benchmark", drop_benchmark_documents),
     ("packing", pack_sequences),
 ]
