@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from salesmart.llm import fm_index, suffixes
 from salesmart.llm.words import BYTE_CODES, Slice, mix, prefix_hash, slices, span_hash, words_of
 
 RUN = 50
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 HOT_SEGMENTS = 5000
 #: Half of a 64-bit value holds the position, the other half the hash.
 POSITION_BITS = np.uint64(32)
@@ -91,12 +92,15 @@ def segments_of(units: Units, kind: Kind) -> Segments:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[:n - RUN + 1], least[width - reach:][:n - RUN + 1])
-    documents = np.repeat(np.arange(len(lengths)), lengths)
-    starts = np.arange(len(documents)) + np.repeat(units.bounds[:-1] - np.cumsum(lengths) + lengths, lengths)
-    chosen = least[starts].astype(np.uint32).astype(np.int64)
-    first = np.flatnonzero(np.diff(chosen, prepend=-1) | np.diff(documents, prepend=-1))
-    return Segments(mix(grams[chosen[first]]), documents[first], starts[first],
-                    np.diff(np.append(first, len(starts))))
+    chosen = least.astype(np.uint32)
+    ends = units.bounds[:-1] + lengths
+    edges = np.unique(np.concatenate(
+        [np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, units.bounds[:-1][lengths > 0], ends[lengths > 0]]))
+    starts, runs = edges[:-1], np.diff(edges)
+    documents = np.searchsorted(units.bounds, starts, side="right") - 1
+    inside = starts < ends[documents]
+    starts, runs, documents = starts[inside], runs[inside], documents[inside]
+    return Segments(mix(grams[chosen[starts]]), documents, starts, runs)
 
 
 def ordered(table: pa.Table) -> pa.Table:
@@ -186,8 +190,8 @@ def drop_repeats(
                            zip(table.column("block").to_pylist(), np.split(states.astype(np.uint8), ends))], state_rows)
 
     segment_rows = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary()),
-                              ("ids", pa.binary()), ("starts", pa.binary()), ("runs", pa.binary()),
-                              ("symbols", pa.binary()), ("hashes", pa.binary()), ("firsts", pa.binary())])
+                              ("texts", pa.binary()), ("ids", pa.binary()), ("starts", pa.binary()),
+                              ("runs", pa.binary()), ("symbols", pa.binary()), ("hashes", pa.binary()), ("firsts", pa.binary())])
 
     def send_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -199,28 +203,34 @@ def drop_repeats(
         told = dict(zip(answers.column("shard").to_pylist(), answers.column("states").to_pylist()))
         for shard, at in by_shard(anchors, shards):
             states[at] = np.frombuffer(told[shard], np.uint8)
-        hot, hot_ids, done = [], [], 0
+        sent, hot, hot_ids, done = [], [], [], 0
         for ids, units, found in parts:
             state = states[back[done:done + len(found.anchors)]]
             done += len(found.anchors)
-            begins = found.starts - units.bounds[found.documents]
-            shared = np.flatnonzero(state == 1)
-            for shard, at in by_shard(found.anchors[shared], shards):
-                at = shared[at]
-                symbols = units.symbols[spread(found.starts[at], found.runs[at] + RUN - 1)]
-                rows.append((shard, block, (found.anchors[at] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                             ids[found.documents[at]].tobytes(), begins[at].astype(np.uint32).tobytes(),
-                             found.runs[at].astype(np.uint8).tobytes(), symbols.tobytes(), b"", b""))
+            at = np.flatnonzero(state == 1)
+            starts, lengths = found.starts[at], found.runs[at] + RUN - 1
+            sent.append((
+                found.anchors[at], span_hash(units.prefix, starts, starts + lengths), ids[found.documents[at]],
+                (starts - units.bounds[found.documents[at]]).astype(np.uint32), found.runs[at].astype(np.uint8),
+                units.symbols[spread(starts, lengths)],
+            ))
             many = np.flatnonzero(state == 2)
             starts = spread(found.starts[many], found.runs[many])
             hot.append(span_hash(units.prefix, starts, starts + RUN))
             hot_ids.append(np.repeat(ids[found.documents[many]], found.runs[many]))
+        keys, *columns, symbols = map(np.concatenate, zip(*sent))
+        lengths = columns[-1].astype(np.int64) + RUN - 1
+        begins = np.cumsum(lengths) - lengths
+        for shard, at in by_shard(keys, shards):
+            rows.append((shard, block, (keys[at] >> np.uint64(32)).astype(np.uint32).tobytes(),
+                         *(column[at].tobytes() for column in columns),
+                         zstandard.compress(symbols[spread(begins[at], lengths[at])].tobytes(), 1), b"", b""))
         if sum(map(len, hot)):
             hashes, ids = np.concatenate(hot), np.concatenate(hot_ids)
             order = np.lexsort((ids, hashes))
             order = order[np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))]
             hashes, ids = hashes[order], ids[order]
-            rows += [(shard, block, *[b""] * 5, hashes[at].tobytes(), ids[at].tobytes())
+            rows += [(shard, block, *[b""] * 6, hashes[at].tobytes(), ids[at].tobytes())
                      for shard, at in by_shard(hashes, shards)]
         return rows_table(rows, segment_rows)
 
@@ -229,13 +239,14 @@ def drop_repeats(
 
     def find_runs(table: pa.Table) -> pa.Table:
         symbol = np.uint32 if kind.by_words else np.uint8
-        names = ("anchors", "ids", "starts", "runs", "symbols")
-        anchors, ids, starts, runs, symbols = (
+        anchors, texts, ids, starts, runs = (
             joined(table.column(name), dtype) for name, dtype in
-            zip(names, (np.uint32, np.int64, np.uint32, np.uint8, symbol)))
+            (("anchors", np.uint32), ("texts", np.uint64), ("ids", np.int64), ("starts", np.uint32), ("runs", np.uint8)))
+        packed = filter(None, table.column("symbols").to_pylist())
+        symbols = np.frombuffer(b"".join(map(zstandard.decompress, packed)), dtype=symbol)
         owners = np.repeat(np.array(table.column("block").to_pylist(), dtype=np.int64),
                            [len(one) // 8 for one in table.column("ids").to_pylist()])
-        firsts = first_per_run(anchors, ids, runs.astype(np.int64), symbols, kind.first_documents)
+        firsts = first_per_run(anchors, texts, ids, runs.astype(np.int64), symbols, kind.first_documents)
         removed = firsts < np.repeat(ids, runs)
         segment = np.repeat(np.arange(len(ids)), runs)
         place = np.arange(len(removed)) - np.repeat(np.cumsum(runs, dtype=np.int64) - runs, runs)
@@ -320,16 +331,20 @@ def kept(units: Units, first: int, stays: np.ndarray) -> bytes:
 
 
 def first_per_run(
-    anchors: np.ndarray, ids: np.ndarray, runs: np.ndarray, symbols: np.ndarray, first_documents: FirstDocuments
+    anchors: np.ndarray,
+    texts: np.ndarray,
+    ids: np.ndarray,
+    runs: np.ndarray,
+    symbols: np.ndarray,
+    first_documents: FirstDocuments,
 ) -> np.ndarray:
-    """The smallest document with each run of a shard's segments.
+    """The smallest document with each run of a shard's segments; ``texts`` are hashes of whole segments.
 
     Equal segments are merged first, keeping the smallest document. Only anchors that still have several
     segments need the index.
     """
     sizes = np.where(runs > 0, runs + RUN - 1, 0)
     ends = np.cumsum(sizes)
-    texts = span_hash(prefix_hash(mix(symbols.astype(np.uint64) + np.uint64(1))), ends - sizes, ends)
     order = np.lexsort((ids, texts, anchors))
     fresh = np.diff(texts[order], prepend=~texts[order[:1]]) != 0
     fresh |= np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0
