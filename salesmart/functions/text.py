@@ -22,7 +22,7 @@ CLEANED = "CLEANED"
 VALID = "VALID"
 INVALID = "INVALID"
 # A basic address shape: local part, '@', a domain with an inner dot.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # Phone values that stand for "no phone": empty text and a spreadsheet error.
 PHONE_NULL_VALUES = ("", "#ERROR!")
 
@@ -87,8 +87,8 @@ def clean_postal_code(c: ColumnOrName, width: int = 5) -> Column:
     One trailing ``.0`` is dropped; an all-digit code shorter than ``width``
     is left-padded with zeros; anything else is kept.
     """
-    base = F.regexp_replace(trim_spaces(c), r"\.0$", "")
-    short_digits = base.rlike(r"^[0-9]+$") & (F.length(base) < width)
+    base = F.regexp_replace(trim_spaces(c), r"\.0\z", "")
+    short_digits = base.rlike(r"^[0-9]+\z") & (F.length(base) < width)
     return F.when(short_digits, F.lpad(base, width, "0")).otherwise(base)
 
 

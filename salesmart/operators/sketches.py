@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 DEFAULT_LG_K = 14
 
 
+def _marked(c: Column | str) -> Column:
+    """The value as text after a fixed character: a sketch ignores empty strings, but they are values."""
+    return F.concat(F.lit("="), (F.col(c) if isinstance(c, str) else c).cast("string"))
+
+
 def distinct_sketch(c: Column | str, lg_k: int = DEFAULT_LG_K) -> Column:
     """Aggregate: an HLL sketch of the non-NULL values of ``c``."""
-    return F.hll_sketch_agg(c, lg_k)
+    return F.hll_sketch_agg(_marked(c), lg_k)
 
 
 def approx_distinct(c: Column | str, lg_k: int = DEFAULT_LG_K) -> Column:
     """Aggregate: estimated count of distinct non-NULL values, as a double."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+    return F.coalesce(F.hll_sketch_estimate(distinct_sketch(c, lg_k)), F.lit(0)).cast("double")

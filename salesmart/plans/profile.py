@@ -25,7 +25,7 @@ def _is_blank_text(c):
 def customer_profile(customers_raw: DataFrame) -> DataFrame:
     key = normalize_key("customer_id")
     name = trim_spaces("customer_name")
-    postal = F.regexp_replace(trim_spaces("postal_code"), r"\.0$", "")
+    postal = F.regexp_replace(trim_spaces("postal_code"), r"\.0\z", "")
     _, email_flag = normalize_email("email")
     return customers_raw.agg(
         F.count(F.lit(1)).alias("customer_rows"),
@@ -33,7 +33,7 @@ def customer_profile(customers_raw: DataFrame) -> DataFrame:
         F.count(F.when(_is_blank_text(name), 1)).alias("customer_missing_names"),
         F.count(F.when(F.col("customer_name").rlike("[0-9]"), 1)).alias("customer_names_with_digits"),
         F.count(F.when(trim_spaces("phone") == "#ERROR!", 1)).alias("customer_error_phones"),
-        F.count(F.when(postal.rlike("^[0-9]{4}$"), 1)).alias("customer_four_digit_postal_codes"),
+        F.count(F.when(postal.rlike(r"^[0-9]{4}\z"), 1)).alias("customer_four_digit_postal_codes"),
         F.count(F.when(email_flag == "INVALID", 1)).alias("customer_invalid_emails"),
     )
 

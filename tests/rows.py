@@ -1,4 +1,4 @@
-"""Small raw tables built by the tests; every value is made up for the tests."""
+"""Small raw tables built by the tests, from invented customers, products and orders."""
 
 from __future__ import annotations
 
@@ -8,21 +8,21 @@ from decimal import Decimal
 from salesmart.sources.schemas import LINEAGE_SCHEMA, ORDER_SCHEMA
 from pyspark.sql import types as T
 
-LOADED = dt.datetime(2017, 3, 2, 3, 0, 0)
+LOADED = dt.datetime(2016, 9, 5, 4, 30, 0)
 
 CUSTOMER_DEFAULT = {
-    "customer_id": "C-001", "customer_name": "Alice Brown", "email": "ALICE@EXAMPLE.COM",
-    "phone": "555-111-2222", "address": "1 Main Street", "segment": "Consumer", "country": "United States",
-    "city": "Boston", "state": "Massachusetts", "postal_code": "02108", "region": "East",
+    "customer_id": "KM-000000417", "customer_name": "Kaja Moreau", "email": "Kaja.Moreau@post.example",
+    "phone": "(020) 7946-0018 x4", "address": "Dyehouse Lane 88, Unit C", "segment": "Small Office",
+    "country": "Canada", "city": "Halifax", "state": "Nova Scotia", "postal_code": "04417", "region": "Atlantic",
 }
 PRODUCT_DEFAULT = {
-    "product_id": "P-001", "category": "Furniture", "sub_category": "Chairs", "product_name": "Task Chair",
-    "state": "New York", "price_per_product": Decimal("25.5000"),
+    "product_id": "OFF-PA-10000052", "category": "Office Supplies", "sub_category": "Paper",
+    "product_name": 'Ruled pad, 8.5" x 11", grey', "state": "Ohio", "price_per_product": Decimal("7.3500"),
 }
 ORDER_DEFAULT = {
-    "row_id": 1, "order_id": "CA-2017-100001", "order_date": "1/2/2017", "ship_date": "3/2/2017",
-    "ship_mode": "Standard Class", "customer_id": "C-001", "product_id": "P-001", "quantity": 2,
-    "price": Decimal("51.00"), "discount": Decimal("0.10"), "profit": Decimal("10.24"),
+    "row_id": 1, "order_id": "US-2016-7301144", "order_date": "28/8/2016", "ship_date": "2/9/2016",
+    "ship_mode": "Freight", "customer_id": "KM-000000417", "product_id": "OFF-PA-10000052", "quantity": 12,
+    "price": Decimal("83.79"), "discount": Decimal("0.05"), "profit": Decimal("-6.41"),
 }
 
 CUSTOMER_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in CUSTOMER_DEFAULT] + LINEAGE_SCHEMA.fields)

@@ -21,9 +21,9 @@ def one_column(spark, values, dtype="string"):
 
 def test_name_cleaning(spark):
     cases = {
-        "Gary567 Hansen": ("Gary Hansen", "CLEANED"),
-        "  Tracy   P 908765oddar ": ("Tracy P oddar", "CLEANED"),
-        "Beth Tho098-.,;;mpson": ("Beth Tho-mpson", "CLEANED"),
+        "Ola7f Brandt": ("Ola f Brandt", "CLEANED"),
+        "  Wren   Castellano ": ("Wren Castellano", "CLEANED"),
+        "Noor (ext) - Vance": ("Noor ext-Vance", "CLEANED"),
         "123": ("Unknown", "CLEANED"),
         "  Ann Lee ": ("Ann Lee", "VALID"),
         "José Lor": ("Jos Lor", "CLEANED"),
@@ -86,3 +86,10 @@ def test_money_rounding(spark):
     assert got["-1.9058"] == Decimal("-1.91")
     assert got["abc"] is None and got[None] is None and got["1e400"] is None
     assert df.select(to_decimal(F.lit("1.004"), 5, 2).alias("d")).first()["d"] == Decimal("1.00")
+
+
+def test_a_final_line_break_is_part_of_the_value(spark):
+    df = one_column(spark, ["kim@site.example\n", "kim@site.example", "381\n", "381", "381.0\n"])
+    email, flag = normalize_email("v")
+    assert [r[0] for r in df.select(flag).collect()] == ["INVALID", "VALID", "INVALID", "INVALID", "INVALID"]
+    assert [r[0] for r in df.select(clean_postal_code("v")).collect()][2:] == ["381\n", "00381", "381.0\n"]

@@ -74,7 +74,7 @@ def _loads(spark):
     first = rows.orders(spark, {"row_id": 1}, {"row_id": 2}, {"row_id": 3, "quantity": 0}, {"row_id": None},
                         loaded=None) if False else None
     l0 = spark.createDataFrame(rows._rows(rows.ORDER_DEFAULT, [
-        {"row_id": 1}, {"row_id": 2, "customer_id": "C-002"}, {"row_id": 3, "quantity": 0}, {"row_id": None},
+        {"row_id": 1}, {"row_id": 2, "customer_id": "VT-000000058"}, {"row_id": 3, "quantity": 0}, {"row_id": None},
         {"row_id": 5, "profit": Decimal("-3.00")}], rows.ORDER_TABLE_SCHEMA, t[0]), rows.ORDER_TABLE_SCHEMA)
     l1 = spark.createDataFrame(rows._rows(rows.ORDER_DEFAULT, [
         {"row_id": 2, "order_id": "later"}, {"row_id": 4}, {"row_id": 3}], rows.ORDER_TABLE_SCHEMA, t[1]),
@@ -91,7 +91,7 @@ def _same(a, b):
 
 def test_order_ledger_equals_full_rebuild_after_each_load(spark):
     loads = _loads(spark)
-    customers = model.customer_dimension(rows.customers(spark, {"customer_id": "C-001"}))
+    customers = model.customer_dimension(rows.customers(spark, {"customer_id": "KM-000000417"}))
     products = model.product_dimension(rows.products(spark))
     ledger = OrderLedger(spark, scratch_path(spark, "ledger-test"), customers, products, CLOCK)
     so_far = None
