@@ -10,6 +10,8 @@ aggregate of one row per checked table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,28 +52,36 @@ def required_columns_gate(spark: SparkSession, tables: Mapping[str, tuple[DataFr
     return spark.createDataFrame(rows, schema)
 
 
-def unique_key_gate(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """NULL keys and repeated non-NULL keys of ``df``, as one metrics row.
+def composite_key_gate(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
+    """Rows with NULL in any part of the key, and combinations without NULL
+    that occur more than once, as one metrics row.
 
-    Key counts are a partial-then-final aggregate on the key alone; the
-    second aggregate reduces them to one row.
+    Key counts are a partial-then-final aggregate on the key columns alone;
+    the second aggregate reduces them to one row. Parts are compared one by one.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    nulls = F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-    dups = F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.lit(1))).cast("bigint")
+    names = ", ".join(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    has_null = reduce(or_, [F.col(k).isNull() for k in keys])
+    nulls = F.coalesce(F.sum(F.when(has_null, F.col("_n"))), F.lit(0)).cast("bigint")
+    dups = F.count(F.when(~has_null & (F.col("_n") > 1), F.lit(1))).cast("bigint")
     metrics = counts.agg(nulls.alias("null_keys"), dups.alias("duplicate_keys"))
     return metrics.select(
         F.lit(table_name).alias("table_name"),
-        F.lit(key).alias("key_column"),
+        F.lit(names).alias("key_columns"),
         "null_keys",
         "duplicate_keys",
         ((F.col("null_keys") == 0) & (F.col("duplicate_keys") == 0)).alias("passed"),
-        F.when(F.col("null_keys") > 0, F.lit(f"Null value found in key: {key}"))
-        .when(F.col("duplicate_keys") > 0, F.lit(f"Duplicate value found for key: {key}"))
+        F.when(F.col("null_keys") > 0, F.lit(f"Null value found in key: {names}"))
+        .when(F.col("duplicate_keys") > 0, F.lit(f"Duplicate value found for key: {names}"))
         .alias("message"),
     )
 
 
+def unique_key_gate(df: DataFrame, key: str, table_name: str) -> DataFrame:
+    """``composite_key_gate`` for a key of one column."""
+    return composite_key_gate(df, [key], table_name).withColumnRenamed("key_columns", "key_column")
+
+
 def _paired_totals(left: DataFrame, right: DataFrame, left_value: Column, right_value: Column) -> DataFrame:
     """Aggregate two inputs in one job without a join: tag, union, pivot."""
     tagged = left.select(F.lit(0).alias("_side"), left_value.alias("_v")).unionByName(

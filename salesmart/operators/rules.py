@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.config import Stager
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,18 +53,26 @@ def repeated_keys(df: DataFrame, key: str, occurrences: str = "occurrences") ->
     )
 
 
-def mark_repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_repeated_keys(df: DataFrame, key: str, flag: str, stager: Stager | None = None) -> DataFrame:
     """Add boolean ``flag``: the row's non-NULL ``key`` occurs more than once.
 
     The repeated keys are aggregated separately and joined back, instead of
-    a count window that would shuffle every column and send all NULL keys to
-    one task. The repeated set is small, so adaptive execution broadcasts it
-    once its measured size is under the broadcast threshold; otherwise the
-    left join stays a sort-merge join that the skew-join rule can split.
+    a count window that would shuffle every column. Spark sizes that join by
+    all distinct keys unless the repeated ones are stored first: with
+    ``stager`` they are, and the planner broadcasts them by their real size
+    and leaves the rows where they are. Above the broadcast threshold the
+    join shuffles; rows with a NULL key, which match nothing, are then spread
+    by their other columns instead of meeting in one partition.
     """
-    marks = repeated_keys(df, key).select(F.col(key), F.lit(True).alias(flag))
     cols = df.columns
-    return df.join(marks, on=key, how="left").select(*cols, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    marks = repeated_keys(df, key).select(key)
+    if stager:
+        marks = stager.stage(marks, f"repeated_{key}")
+    marks = marks.select(key, F.lit(0).cast("bigint").alias("_spread"), F.lit(True).alias(flag))
+    others = F.xxhash64(*[c for c in cols if c != key])
+    spread = df.withColumn("_spread", F.when(F.col(key).isNull(), others).otherwise(F.lit(0)))
+    joined = spread.join(marks, on=[key, "_spread"], how="left")
+    return joined.select(*cols, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def split_by_validity(

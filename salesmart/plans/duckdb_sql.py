@@ -534,3 +534,82 @@ LAYER_RECONCILIATION_SQL = MODEL_CTES + """
 )
 SELECT check_name, left_value, right_value, left_value = right_value AS passed FROM checks
 """
+
+GATE_COMPOSITE_KEYS_SQL = MODEL_CTES + """
+, keys AS (
+    SELECT 'profit_aggregate' AS table_name,
+           'order_year, product_category, product_sub_category, customer_id, customer_name' AS key_columns,
+           order_year IS NULL OR product_category IS NULL OR product_sub_category IS NULL OR customer_id IS NULL
+               OR customer_name IS NULL AS has_null, count(*) AS n
+    FROM profit_agg GROUP BY order_year, product_category, product_sub_category, customer_id, customer_name
+    UNION ALL
+    SELECT 'orders_clean', 'order_id, product_id', order_id IS NULL OR product_id IS NULL, count(*)
+    FROM orders_clean GROUP BY order_id, product_id
+    UNION ALL
+    SELECT 'products_raw', 'product_id, state', product_id IS NULL OR state IS NULL, count(*)
+    FROM prod_prep GROUP BY product_id, state
+), key_metrics AS (
+    SELECT table_name, key_columns, CAST(coalesce(sum(n) FILTER (WHERE has_null), 0) AS BIGINT) AS null_keys,
+           CAST(count(*) FILTER (WHERE NOT has_null AND n > 1) AS BIGINT) AS duplicate_keys
+    FROM keys GROUP BY table_name, key_columns
+)
+SELECT table_name, key_columns, null_keys, duplicate_keys, null_keys = 0 AND duplicate_keys = 0 AS passed,
+       CASE WHEN null_keys > 0 THEN 'Null value found in key: ' || key_columns
+            WHEN duplicate_keys > 0 THEN 'Duplicate value found for key: ' || key_columns END AS message
+FROM key_metrics
+"""
+
+# States the lines published at the end of every month in full, then compares each month with the one before.
+PROFIT_RESTATEMENTS_SQL = MODEL_CTES + """
+, dated AS (
+    SELECT row_id, order_year, profit, dq_error_reason IN ('', 'DUPLICATE_ROW_ID') AS sound,
+           CAST(date_trunc('month', CAST(timezone('UTC', ingestion_timestamp) AS DATE)) AS DATE) AS load_month
+    FROM checked_lineage WHERE row_id IS NOT NULL
+), months AS (
+    SELECT load_month, row_number() OVER (ORDER BY load_month) AS n FROM (SELECT DISTINCT load_month FROM dated)
+), published AS (
+    SELECT m.n, d.row_id, min(d.order_year) AS order_year, min(d.profit) AS profit
+    FROM months m JOIN dated d ON d.load_month <= m.load_month
+    GROUP BY m.n, d.row_id HAVING count(*) = 1 AND bool_and(d.sound)
+), changes AS (
+    SELECT coalesce(p.n, q.n + 1) AS n, coalesce(p.order_year, q.order_year) AS order_year,
+           coalesce(p.profit, q.profit) AS profit, q.row_id IS NULL AS added
+    FROM published p FULL JOIN published q ON p.row_id = q.row_id AND p.n = q.n + 1
+    WHERE p.row_id IS NULL OR q.row_id IS NULL
+), totals AS (
+    SELECT n, order_year, sum(profit) AS total FROM published GROUP BY n, order_year
+), moved AS (
+    SELECT n, order_year, count(*) FILTER (WHERE added) AS added_lines,
+           coalesce(sum(profit) FILTER (WHERE added), 0) AS added_profit,
+           count(*) FILTER (WHERE NOT added) AS withdrawn_lines,
+           coalesce(sum(profit) FILTER (WHERE NOT added), 0) AS withdrawn_profit
+    FROM changes GROUP BY n, order_year
+)
+SELECT load_month, moved.order_year, CAST(coalesce(opening.total, 0) AS DECIMAL(18,2)) AS opening_profit,
+       added_lines, CAST(added_profit AS DECIMAL(18,2)) AS added_profit,
+       withdrawn_lines, CAST(withdrawn_profit AS DECIMAL(18,2)) AS withdrawn_profit,
+       CAST(coalesce(closing.total, 0) AS DECIMAL(18,2)) AS closing_profit
+FROM moved JOIN months USING (n)
+LEFT JOIN totals opening ON opening.n = moved.n - 1 AND opening.order_year = moved.order_year
+LEFT JOIN totals closing ON closing.n = moved.n AND closing.order_year = moved.order_year
+"""
+
+PRODUCT_PRICE_OUTLIERS_SQL = """
+WITH listed AS (
+    SELECT upper(trim(product_id, ' ')) AS product_id, trim(product_name, ' ') AS product_name,
+           CAST(price_per_product AS DECIMAL(18,4)) AS price, ingestion_timestamp AS loaded
+    FROM products_raw WHERE upper(trim(product_id, ' ')) <> ''
+), prices AS (
+    SELECT DISTINCT product_id, loaded, price FROM listed WHERE price >= 0
+), pairs AS (
+    SELECT a.product_id, bool_or(a.price > 1.5 * b.price) AS outlier, bool_or(a.price > 0 AND b.price = 0) AS from_zero,
+           max(CASE WHEN b.price > 0 THEN CAST(a.price AS DOUBLE) / CAST(b.price AS DOUBLE) END) AS quotient
+    FROM prices a JOIN prices b ON a.product_id = b.product_id AND a.loaded <> b.loaded
+    GROUP BY a.product_id
+)
+SELECT product_id, (SELECT min(product_name) FROM listed l WHERE l.product_id = pairs.product_id)
+           AS canonical_product_name,
+       count(DISTINCT loaded) AS extract_count, min(price) AS min_unit_price, max(price) AS max_unit_price,
+       CASE WHEN NOT any_value(from_zero) THEN any_value(quotient) END AS price_ratio
+FROM pairs JOIN prices USING (product_id) WHERE outlier GROUP BY product_id
+"""

@@ -82,7 +82,7 @@ def build_sales_tables(
         gates.unique_key_gate(products, "product_id", "products_enriched"),
     )
 
-    checked = stager.stage(model.checked_orders(orders_raw), "checked_orders")
+    checked = stager.stage(model.checked_orders(orders_raw, stager=stager), "checked_orders")
     clean, quarantine = model.split_orders(checked, clock)
     enriched = stager.stage(
         model.enriched_orders(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.config import Stager
 from salesmart.functions import (
     clean_person_name,
     clean_phone,
@@ -64,8 +65,9 @@ def _optional(df: DataFrame, name: str) -> Column:
 # ---------------------------------------------------------------- customers
 
 
-def prepare_customers(raw: DataFrame) -> DataFrame:
-    """Cleaned customer rows, one per source row, with their completeness score."""
+def prepare_customers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned customer rows, one per source row, with their completeness score;
+    ``keep`` names source columns passed through unchanged."""
     check_required_columns(raw, CUSTOMER_REQUIRED)
     name_raw, name, name_flag = clean_person_name("customer_name")
     email, email_flag = normalize_email("email")
@@ -86,6 +88,7 @@ def prepare_customers(raw: DataFrame) -> DataFrame:
         name_flag.alias("customer_name_quality_flag"),
         email_flag.alias("email_quality_flag"),
         phone_flag.alias("phone_quality_flag"),
+        *keep,
     )
     return prepared.withColumn("completeness_score", non_blank_count(*COMPLETENESS_COLUMNS))
 
@@ -110,9 +113,10 @@ def customer_source_counts(raw: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- products
 
 
-def prepare_products(raw: DataFrame) -> DataFrame:
+def prepare_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Catalogue rows with a normalized key, trimmed text and typed price;
-    rows whose key is blank are dropped."""
+    rows whose key is blank are dropped. ``keep`` names source columns passed
+    through unchanged."""
     check_required_columns(raw, PRODUCT_REQUIRED)
     rows = raw.select(
         normalize_key("product_id").alias("product_id"),
@@ -121,6 +125,7 @@ def prepare_products(raw: DataFrame) -> DataFrame:
         trim_spaces("product_name").alias("product_name"),
         trim_spaces(_optional(raw, "state")).alias("state"),
         to_decimal("price_per_product", 18, 4).alias("unit_price"),
+        *keep,
     )
     return rows.where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
 
@@ -240,18 +245,19 @@ def rule_codes() -> tuple[str, ...]:
     return tuple(r.code for r in order_rules())
 
 
-def check_typed_orders(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def check_typed_orders(typed: DataFrame, keep: tuple[str, ...] = (), stager: Stager | None = None) -> DataFrame:
     """Attach dq_error_reason and is_valid to typed order lines."""
     flag = "_repeated_row_id"
-    marked = mark_repeated_keys(typed, "row_id", flag)
+    marked = mark_repeated_keys(typed, "row_id", flag, stager)
     checked = apply_rules(marked, order_rules(flag))
     return checked.select(*ORDER_COLUMNS, "dq_error_reason", "is_valid", *keep)
 
 
-def checked_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def checked_orders(raw: DataFrame, keep: tuple[str, ...] = (), stager: Stager | None = None) -> DataFrame:
     """Every order line, standardized and typed, with its rule failures;
-    ``keep`` passes source columns such as lineage through."""
-    return check_typed_orders(typed_orders(raw, keep), keep)
+    ``keep`` passes source columns such as lineage through. With ``stager``
+    the repeated keys are stored first, see ``mark_repeated_keys``."""
+    return check_typed_orders(typed_orders(raw, keep), keep, stager)
 
 
 def duplicate_row_ids(raw: DataFrame) -> DataFrame:
@@ -318,3 +324,19 @@ def profit_aggregate(enriched: DataFrame) -> DataFrame:
         F.sum("profit").cast(MONEY).alias("total_profit"),
         F.count(F.lit(1)).alias("order_line_count"),
     )
+
+
+def profit_aggregate_from_lines(clean: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``profit_aggregate`` of the enriched lines, without enriching each line.
+
+    Lines are summed per year, customer and product before the lookups, so
+    only those sums are shuffled and joined, and a customer with a large share
+    of all lines costs one partial row per task, year and product.
+    """
+    sums = clean.groupBy("order_year", "customer_id", "product_id").agg(
+        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("lines")
+    )
+    named = lookup_products(lookup_customers(sums, customers), products)
+    return named.groupBy(*AGGREGATE_KEYS).agg(
+        F.sum("profit").cast(MONEY).alias("total_profit"), F.sum("lines").alias("order_line_count")
+    )

@@ -8,15 +8,17 @@ scans, the delivered-file tables) and returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.config import Stager
 from salesmart.functions import clean_person_name, clean_phone, clean_postal_code, normalize_email, normalize_key
 from salesmart.functions import parse_day_first_date, trim_spaces
 from salesmart.operators import gates
 from salesmart.operators.lookup import fits_broadcast
-from salesmart.plans import model, profile, reports
+from salesmart.plans import history, model, profile, reports
 from salesmart.sources.schemas import REQUIRED_BY_TABLE
 from salesmart.sources import files as source_files
 from salesmart.sources.tables import SourceFolder
@@ -26,7 +28,8 @@ DEFAULT_CLOCK = dt.datetime(2018, 1, 1, 0, 0, 0)
 
 
 class SalesModel:
-    """The lazily built sales tables of one source folder."""
+    """The sales tables of one source folder, built lazily but for the repeated
+    order-line keys, which are stored when ``checked`` is first used."""
 
     def __init__(self, spark: SparkSession, source_dir: str, clock: dt.datetime = DEFAULT_CLOCK):
         self.spark = spark
@@ -41,9 +44,9 @@ class SalesModel:
     def products(self) -> DataFrame:
         return model.product_dimension(self.src.products)
 
-    @property
+    @cached_property
     def checked(self) -> DataFrame:
-        return model.checked_orders(self.src.orders)
+        return model.checked_orders(self.src.orders, stager=Stager(self.spark, "repeated"))
 
     @property
     def clean(self) -> DataFrame:
@@ -59,7 +62,7 @@ class SalesModel:
 
     @property
     def aggregate(self) -> DataFrame:
-        return model.profit_aggregate(self.enriched)
+        return model.profit_aggregate_from_lines(self.clean, self.customers, self.products)
 
 
 # ------------------------------------------------------- column-level steps
@@ -271,6 +274,21 @@ def unmatched_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.unmatched_keys(m.clean, m.customers, "customer_id")
 
 
+# ------------------------------------------------------ changes between loads
+
+
+def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_dimension_history(SourceFolder(spark, source_dir).customers)
+
+
+def profit_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.profit_restatements(SourceFolder(spark, source_dir).orders)
+
+
+def product_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.product_price_outliers(SourceFolder(spark, source_dir).products)
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -314,6 +332,16 @@ def gate_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def gate_composite_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = SalesModel(spark, source_dir)
+    checks = [
+        ("profit_aggregate", m.aggregate, model.AGGREGATE_KEYS),
+        ("orders_clean", m.clean, ("order_id", "product_id")),
+        ("products_raw", model.prepare_products(m.src.products), ("product_id", "state")),
+    ]
+    return reduce(DataFrame.unionByName, [gates.composite_key_gate(df, keys, name) for name, df, keys in checks])
+
+
 def gate_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     m = SalesModel(spark, source_dir)
     return gates.row_count_gate(m.clean, m.enriched)

@@ -37,3 +37,13 @@ def test_required_columns(spark):
         gates.check_required_columns(df, ["name", "id", "country"])
     frame = gates.required_columns_gate(spark, {"t": (df, ["id", "Name"])}).first()
     assert (frame["missing_columns"], frame["passed"]) == ("Name", False)
+
+
+def test_composite_key_gate(spark):
+    def check(*rows):
+        return gates.composite_key_gate(spark.createDataFrame(rows, "a string, b string"), ["a", "b"], "t").first()
+
+    assert check(("A", "BC"), ("AB", "C"), ("", "C"), ("a", "BC"))["passed"]
+    assert check(("A", "B"), ("A", "B"), ("A", "C"))["message"] == "Duplicate value found for key: a, b"
+    r = check(("A", None), ("A", None), ("B", "C"), ("B", "C"))
+    assert (r["null_keys"], r["duplicate_keys"], r["message"]) == (2, 1, "Null value found in key: a, b")

@@ -1,5 +1,7 @@
 """Physical plan checks: pushdown, pruning, no Python in the hot path."""
 
+from contextlib import contextmanager
+
 from salesmart.plans.queries import SalesModel
 from salesmart.plans import reports
 
@@ -35,3 +37,33 @@ def test_top_k_limits_before_the_shuffle(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+@contextmanager
+def static_plans(spark, broadcast_bytes):
+    """Plans as first made, with joins broadcast up to this size."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_stored_repeated_keys_leave_the_order_lines_in_place(spark, sf_small):
+    """The threshold lies between the size of the repeated keys and that of all keys."""
+    with static_plans(spark, 20000):
+        text = plan_text(SalesModel(spark, sf_small).checked)
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_only_sums_reach_the_lookups(spark, sf_small):
+    with static_plans(spark, -1):
+        text = plan_text(SalesModel(spark, sf_small).aggregate)
+    # Lower steps of a plan are printed later: a sum by year lies below both lookups.
+    summed = text.rindex("HashAggregate(keys=[order_year")
+    assert text.rindex("SortMergeJoin [customer_id") < summed
+    assert text.rindex("SortMergeJoin [product_id") < summed

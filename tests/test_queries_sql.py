@@ -47,6 +47,9 @@ CASES = {
     "loss_lines_by_year_category": (q.loss_lines_by_year_category, sql.LOSS_LINES_BY_YEAR_CATEGORY_SQL),
     "lineage_row_counts": (q.lineage_row_counts, sql.LINEAGE_ROW_COUNTS_SQL),
     "late_line_profit_by_load_month": (q.late_line_profit_by_load_month, sql.LATE_LINE_PROFIT_BY_LOAD_MONTH_SQL),
+    "gate_composite_keys": (q.gate_composite_keys, sql.GATE_COMPOSITE_KEYS_SQL),
+    "profit_restatements": (q.profit_restatements, sql.PROFIT_RESTATEMENTS_SQL),
+    "product_price_outliers": (q.product_price_outliers, sql.PRODUCT_PRICE_OUTLIERS_SQL),
 }
 ORDERED = {"profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year"}
 
