@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import Stager
@@ -73,7 +72,7 @@ def shingle_rows(df: DataFrame, signed: bool) -> DataFrame:
                               "data array<long>")
 
 
-def alike(common: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+def alike(common: Column | int, sizes: Column | int) -> Column | bool:
     """Whether sets with ``common`` shingles, and ``sizes`` together, are linked."""
     return 100 * common >= PERCENT * (sizes - common)
 
@@ -138,52 +137,58 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         check, f"a {key_type}, b {key_type}, linked boolean, size long, differs array<long>")
 
 
-def links_around_centre(sizes: np.ndarray, changes: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect the sets as all their links would, from each set's difference to one centre.
+def swap(one: Column, other: Column) -> Column:
+    """What exactly one of two arrays without repeats holds."""
+    return F.concat(F.array_except(one, other), F.array_except(other, one))
 
-    Two sets differ in what exactly one of their changes holds. That stays true when a shingle is switched
-    in every change, so those in most changes are switched off, and the changes become short. The set with
-    the shortest change is compared with all; each set it isn't linked to with those that share a change
-    with it, and with those short enough to be linked without sharing any.
+
+def centre_links(around: DataFrame) -> DataFrame:
+    """Links (a, b) that connect sets around a centre as all their links would.
+
+    ``around`` holds (centre, id, size, change), the change being how the set differs from its centre. Two
+    sets differ in what exactly one of their changes holds. Each centre's most typical set is its core: its
+    change is nearest to the shingles found in most changes. Every set is compared with the core. A set too
+    far from it, a stray, shares more than ``PERCENT / (100 + PERCENT)`` of the difference between the core
+    and any set it is linked to. So that set is looked up by its shingles that strays hold least often, as
+    many as cannot all be missing. No step gathers the sets of one centre.
     """
-    shingles, counts = np.unique(np.concatenate(changes), return_counts=True)
-    common = set(shingles[2 * counts > len(changes)].tolist())
-    moved = [common.symmetric_difference(change.tolist()) for change in changes]
-    lengths = np.array([len(one) for one in moved])
-    holders = defaultdict(list)
-    for i, one in enumerate(moved):
-        for shingle in one:
-            holders[shingle].append(i)
-
-    def linked(i: int) -> np.ndarray:
-        shared = np.zeros(len(moved), dtype=np.int64)
-        for j, n in Counter(j for shingle in moved[i] for j in holders[shingle]).items():
-            shared[j] = n
-        apart = lengths + lengths[i] - 2 * shared
-        together = sizes + sizes[i]
-        return np.flatnonzero(alike((together - apart) // 2, together))
-
-    core = int(lengths.argmin())
-    near = linked(core)
-    links = [(core, int(j)) for j in near if j != core]
-    for i in np.setdiff1d(np.arange(len(moved)), near).tolist():
-        links += [(i, int(j)) for j in linked(i) if j != i]
-    return links
-
-
-def centre_links(compared: DataFrame) -> DataFrame:
-    """Links (a, b) between the sets around each centre."""
-
-    def solve(table: pa.Table) -> pa.Table:
-        ids = pa.concat_arrays([table.column("b").combine_chunks(), table.column("a").combine_chunks()[:1]])
-        changes = [value.values.to_numpy(zero_copy_only=False) for value in table.column("differs")]
-        shared = table.column("centre_size")[0].as_py()
-        sizes = np.append(table.column("size").to_numpy(), shared)
-        links = np.array(links_around_centre(sizes, [*changes, np.zeros(0, np.int64)]), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids.take(pa.array(links[:, 0])), "b": ids.take(pa.array(links[:, 1]))})
-
-    key_type = compared.schema["a"].dataType.simpleString()
-    return compared.groupBy("a").applyInArrow(solve, f"a {key_type}, b {key_type}")
+    stages = Stager(around.sparkSession, "centres")
+    members = around.groupBy("centre").agg(F.count("*").alias("members"))
+    usual = stages.stage(
+        around.select("centre", F.explode("change").alias("shingle")).groupBy("centre", "shingle").count()
+        .join(members, "centre").filter(2 * F.col("count") > F.col("members"))
+        .groupBy("centre").agg(F.collect_list("shingle").alias("usual")), "usual")
+    distance = F.size(swap(F.col("change"), F.coalesce("usual", F.array().cast("array<long>"))))
+    cores = stages.stage(
+        around.join(usual, "centre", "left")
+        .groupBy("centre").agg(F.min(F.struct(distance.alias("distance"), "id", "size", "change")).alias("core")),
+        "cores")
+    together = F.col("size") + F.col("core.size")
+    change = swap(F.col("change"), F.col("core.change"))
+    moved = stages.stage(
+        around.join(cores, "centre")
+        .select("centre", "id", "size", F.col("core.id").alias("core"), change.alias("change"), together.alias("together"))
+        .withColumn("near", alike((F.col("together") - F.size("change")) / 2, F.col("together"))).drop("together"),
+        "moved")
+
+    strays = moved.filter(~F.col("near")).select(
+        "centre", F.col("id").alias("stray"), F.col("size").alias("stray_size"), F.col("change").alias("stray_change"))
+    held = strays.select("centre", "stray", F.explode("stray_change").alias("shingle"))
+    rarest = F.sort_array(F.collect_list(F.struct(F.coalesce("strays", F.lit(0)).alias("strays"), "shingle")))
+    needed = F.size("rarest") - F.floor(F.size("rarest") * PERCENT / (100 + PERCENT)).cast("int")
+    looked_up = (
+        moved.select("centre", "id", F.explode("change").alias("shingle"))
+        .join(held.groupBy("centre", "shingle").agg(F.count("*").alias("strays")), ["centre", "shingle"], "left")
+        .groupBy("centre", "id").agg(rarest.alias("rarest"))
+        .select("centre", "id", F.explode(F.slice("rarest", F.lit(1), needed)).alias("found"))
+        .filter("found.strays > 0").select("centre", "id", F.col("found.shingle").alias("shingle"))
+    )
+    candidates = looked_up.join(held, ["centre", "shingle"]).filter("id != stray").select("centre", "id", "stray").distinct()
+    sizes = F.col("size") + F.col("stray_size")
+    apart = F.size("change") + F.size("stray_change") - 2 * F.size(F.array_intersect("change", "stray_change"))
+    far = candidates.join(strays, ["centre", "stray"]).join(moved, ["centre", "id"]).filter(alike((sizes - apart) / 2, sizes))
+    return moved.filter("near and id != core").select(F.col("core").alias("a"), F.col("id").alias("b")).union(
+        far.select("stray", "id"))
 
 
 def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,9 +210,11 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = stages.stage(shingle_rows(documents.join(wanted, "id", "left_semi"), signed=False), "sets")
     compared = stages.stage(compare(pairs, sets), "compared")
-    centres = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("centre_size"))
-    around = centre_links(compared.filter("differs is not null").join(centres, "a"))
-    edges = compared.filter("linked").select("a", "b").union(around)
+    changed = compared.filter("differs is not null").select(
+        F.col("a").alias("centre"), F.col("b").alias("id"), "size", F.col("differs").alias("change"))
+    centres = sets.join(changed.select(F.col("centre").alias("id")).distinct(), "id").select(
+        F.col("id").alias("centre"), "id", F.col("n_shingles").alias("size"), F.array().cast("array<long>").alias("change"))
+    edges = compared.filter("linked").select("a", "b").union(centre_links(changed.union(centres)))
     found = connected_components(edges)
     named = classes.select("set_key", "id").join(found, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
