@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 MATCHED = "MATCHED"
 MISSING = "MISSING"
+#: A dimension whose looked-up columns take no more is broadcast.
+BROADCAST_BYTES = 128 << 20
 
 
 def left_lookup(
@@ -54,6 +56,11 @@ def left_lookup(
     return joined.select(*out_cols)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one row more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int) -> bool:
+    """True when the values of ``df``, as text and with eight bytes more for each, take at most ``max_bytes``.
+
+    Pass the columns that the join needs. Each task sends one partial sum.
+    """
+    lengths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8) for c in df.columns]
+    total = df.agg(F.sum(sum(lengths, F.lit(0)).cast("bigint"))).first()[0]
+    return (total or 0) <= max_bytes

@@ -613,3 +613,12 @@ SELECT product_id, (SELECT min(product_name) FROM listed l WHERE l.product_id =
        CASE WHEN NOT any_value(from_zero) THEN any_value(quotient) END AS price_ratio
 FROM pairs JOIN prices USING (product_id) WHERE outlier GROUP BY product_id
 """
+
+RECOVERED_LINES_SQL = f"""
+WITH versions AS (
+    SELECT *, count(*) AS copies FROM ({CHECKED_ORDERS_SQL}) WHERE row_id IS NOT NULL GROUP BY ALL
+)
+SELECT * EXCLUDE (dq_error_reason, is_valid) FROM versions
+WHERE dq_error_reason = 'DUPLICATE_ROW_ID'
+  AND row_id IN (SELECT row_id FROM versions GROUP BY row_id HAVING count(*) = 1)
+"""

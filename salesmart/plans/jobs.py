@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import Stager, new_token
 from salesmart.operators import gates
-from salesmart.operators.lookup import fits_broadcast
+from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
 from salesmart.plans import model, reports
 from salesmart.sources import files as source_files
 from salesmart.sources.schemas import REQUIRED_BY_TABLE
@@ -31,8 +31,14 @@ SALES_TABLES = (
     "profit_aggregate",
 )
 RAW_TABLES = ("customers_raw", "products_raw", "orders_raw")
-# Dimensions up to this many rows are broadcast to the enrichment joins.
-BROADCAST_ROW_LIMIT = 2_000_000
+
+
+class HeaderError(gates.GateError):
+    """Delivered files lack expected columns, or have them out of place; ``files`` names them."""
+
+    def __init__(self, files: list[str]):
+        super().__init__(f"columns missing or out of place in: {', '.join(files)}")
+        self.files = files
 
 
 @dataclass
@@ -68,19 +74,24 @@ def build_sales_tables(
     orders_raw: DataFrame,
     clock: dt.datetime,
     stager: Stager | None = None,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    check_keys: bool = True,
 ) -> SalesTables:
-    """Build, stage and gate the six sales tables. Raises on a failed gate."""
+    """Build, stage and gate the six sales tables. Raises on a failed gate.
+
+    Without ``check_keys`` a dimension row with a NULL key is kept; no order line matches it.
+    """
     stager = stager or Stager(spark, "transform")
     for name, df in zip(RAW_TABLES, (customers_raw, products_raw, orders_raw)):
         gates.check_required_columns(df, REQUIRED_BY_TABLE[name])
 
     customers = stager.stage(model.customer_dimension(customers_raw), "customers_enriched")
     products = stager.stage(model.product_dimension(products_raw), "products_enriched")
-    enforce_all(
-        gates.unique_key_gate(customers, "customer_id", "customers_enriched"),
-        gates.unique_key_gate(products, "product_id", "products_enriched"),
-    )
+    if check_keys:
+        enforce_all(
+            gates.unique_key_gate(customers, "customer_id", "customers_enriched"),
+            gates.unique_key_gate(products, "product_id", "products_enriched"),
+        )
 
     checked = stager.stage(model.checked_orders(orders_raw, stager=stager), "checked_orders")
     clean, quarantine = model.split_orders(checked, clock)
@@ -89,8 +100,8 @@ def build_sales_tables(
             clean,
             customers,
             products,
-            broadcast_customers=fits_broadcast(customers, broadcast_row_limit),
-            broadcast_products=fits_broadcast(products, broadcast_row_limit),
+            broadcast_customers=fits_broadcast(customers.select(*model.CUSTOMER_LOOKUP), broadcast_bytes),
+            broadcast_products=fits_broadcast(products.select(*model.PRODUCT_LOOKUP), broadcast_bytes),
         ),
         "order_enriched",
     )
@@ -128,6 +139,7 @@ def transform_job(
     clock: dt.datetime,
     storage_format: str = "parquet",
     on_table_written: Callable[[str], None] | None = None,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Clean, validate, enrich and aggregate into the six sales tables.
 
@@ -135,7 +147,7 @@ def transform_job(
     and their row counts returned.
     """
     create_namespace(spark, namespace)
-    tables = build_sales_tables(spark, customers_raw, products_raw, orders_raw, clock)
+    tables = build_sales_tables(spark, customers_raw, products_raw, orders_raw, clock, check_keys=check_keys)
     return publish(spark, tables.by_name(), namespace, storage_format, on_table_written)
 
 
@@ -156,11 +168,17 @@ def ingest_job(
     run_id: str,
     load_time: dt.datetime,
     storage_format: str = "parquet",
+    check_headers: bool = False,
 ) -> DataFrame:
     """Scan delivered files, stamp lineage and replace the three raw tables.
 
-    Returns (table_name, row_count, run_id) for the three tables written.
+    With ``check_headers`` a file with a missing or moved column stops the load before any table is written;
+    the ``HeaderError`` names every such file. Returns (table_name, row_count, run_id) for the three tables.
     """
+    if check_headers:
+        wrong = source_files.files_with_wrong_headers(workbooks, csv_files, json_files).collect()
+        if wrong:
+            raise HeaderError(sorted(row["file_name"] for row in wrong))
     create_namespace(spark, namespace)
     scans = {
         "customers_raw": source_files.scan_customer_workbooks(workbooks),
@@ -172,20 +190,16 @@ def ingest_job(
     return counts.withColumn("run_id", F.lit(run_id))
 
 
+def landing_files(spark: SparkSession, landing_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``.xlsx``, ``.csv`` and ``.json`` files of a landing folder."""
+    return tuple(source_files.read_delivered_files(spark, landing_root, end) for end in (".xlsx", ".csv", ".json"))
+
+
 def ingest_landing(
     spark: SparkSession, landing_root: str, namespace: str, run_id: str, load_time: dt.datetime, **kwargs
 ) -> DataFrame:
     """The ingest over a landing folder: ``.xlsx``, ``.csv`` and ``.json`` files."""
-    return ingest_job(
-        spark,
-        source_files.read_delivered_files(spark, landing_root, ".xlsx"),
-        source_files.read_delivered_files(spark, landing_root, ".csv"),
-        source_files.read_delivered_files(spark, landing_root, ".json"),
-        namespace,
-        run_id,
-        load_time,
-        **kwargs,
-    )
+    return ingest_job(spark, *landing_files(spark, landing_root), namespace, run_id, load_time, **kwargs)
 
 
 def report_job(spark: SparkSession, aggregate_table: str) -> DataFrame:
@@ -195,31 +209,23 @@ def report_job(spark: SparkSession, aggregate_table: str) -> DataFrame:
 
 def full_refresh(
     spark: SparkSession,
-    landing_root: str,
+    workbooks: DataFrame,
+    csv_files: DataFrame,
+    json_files: DataFrame,
     raw_namespace: str,
     sales_namespace: str,
     run_id: str,
     load_time: dt.datetime,
-    raise_on_gate: bool = True,
 ) -> DataFrame:
     """Ingest, transform the raw tables just written, then run the reports.
 
-    Returns the row counts of the written tables: all nine, or, when a gate
-    stops the transform and ``raise_on_gate`` is false, the three raw tables
-    (the sales tables are left untouched). By default the gate's error is
-    raised after the raw tables are written.
+    Takes delivered files as ``landing_files`` reads them and returns the row counts of the nine tables
+    written. A failed gate raises its message; the raw tables are then written, the sales tables untouched.
     """
-    raw_counts = ingest_landing(spark, landing_root, raw_namespace, run_id, load_time).drop("run_id")
-    raw_rows = raw_counts.collect()
-    written = spark.createDataFrame(raw_rows, raw_counts.schema)
-    try:
-        sales_counts = transform_from_namespace(spark, raw_namespace, sales_namespace, load_time)
-    except gates.GateError:
-        if raise_on_gate:
-            raise
-        return written
+    raw_counts = ingest_job(spark, workbooks, csv_files, json_files, raw_namespace, run_id, load_time).drop("run_id")
+    sales_counts = transform_from_namespace(spark, raw_namespace, sales_namespace, load_time)
     report_job(spark, qualified(sales_namespace, "profit_aggregate")).count()
-    return written.unionByName(sales_counts)
+    return raw_counts.unionByName(sales_counts)
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:

@@ -282,6 +282,11 @@ def orders_quarantine(checked: DataFrame, clock: dt.datetime | Column) -> DataFr
 # --------------------------------------------------------------- enrichment
 
 
+# Dimension columns that the lookups read.
+CUSTOMER_LOOKUP = ("customer_id", "customer_name", "country")
+PRODUCT_LOOKUP = ("product_id", "category", "sub_category")
+
+
 def lookup_customers(clean: DataFrame, customers: DataFrame, broadcast: bool = False) -> DataFrame:
     return left_lookup(
         clean,

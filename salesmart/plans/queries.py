@@ -17,7 +17,7 @@ from salesmart.config import Stager
 from salesmart.functions import clean_person_name, clean_phone, clean_postal_code, normalize_email, normalize_key
 from salesmart.functions import parse_day_first_date, trim_spaces
 from salesmart.operators import gates
-from salesmart.operators.lookup import fits_broadcast
+from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
 from salesmart.plans import history, model, profile, reports
 from salesmart.sources.schemas import REQUIRED_BY_TABLE
 from salesmart.sources import files as source_files
@@ -199,13 +199,15 @@ def enriched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return SalesModel(spark, source_dir).enriched
 
 
-def lookup_broadcast(spark: SparkSession, source_dir: str, max_rows: int = 2_000_000) -> DataFrame:
-    """Enriched lines with each dimension broadcast when it has at most
-    ``max_rows`` rows; the result equals the unhinted join's."""
+def lookup_broadcast(spark: SparkSession, source_dir: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Enriched lines with each dimension broadcast when the looked-up columns take
+    at most ``max_bytes``; the result equals the unhinted join's."""
     m = SalesModel(spark, source_dir)
     customers, products = m.customers, m.products
     return model.enriched_orders(
-        m.clean, customers, products, fits_broadcast(customers, max_rows), fits_broadcast(products, max_rows)
+        m.clean, customers, products,
+        fits_broadcast(customers.select(*model.CUSTOMER_LOOKUP), max_bytes),
+        fits_broadcast(products.select(*model.PRODUCT_LOOKUP), max_bytes),
     )
 
 
