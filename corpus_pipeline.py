@@ -17,8 +17,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more share; ``n_chars`` follows the text."""
-    kept = lines.drop_repeated_lines(docs).select(docs.columns)
+    """Keep a line that ten documents or more share only in the first of them; ``n_chars`` follows the text.
+
+    So one of many copies keeps its text. Documents left without any text are dropped.
+    """
+    kept = lines.drop_repeated_lines(docs, keep_first=True).filter(
+        (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -19,11 +19,25 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert docs.dtypes == spark.createDataFrame([], COLUMNS).dtypes, name
     kept = {row.doc_id: row.text for row in docs.collect()}
     assert set(kept) == {*range(40), 50}
-    assert not any("Shared notice" in text for text in kept.values())
+    assert [i for i, text in kept.items() if "Shared notice" in text] == [0]
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.count() == pack(docs).count()
 
 
+def test_one_of_many_copies_keeps_its_text(spark, tmp_path):
+    copied, shared = prose(1, 60) + "\n\n" + prose(2, 60), prose(3, 80) + "\n" + prose(4, 80)
+    texts = [copied] * 12 + [f"{shared}\n{word}" for word in WORDS[:12]]
+    rows = [(i, text, "one", None, len(text)) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    kept = {row.doc_id: row.text for row in docs.collect()}
+    assert kept[0] == copied and kept[12] == texts[12]
+    assert not set(kept) & set(range(1, 12)) and all(text.strip() for text in kept.values())
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
