@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import (
-    BYTE_CODES, LOWER, Slice, mix, prefix_hash, slices, span_hash,
+    BYTE_CODES, Slice, mix, prefix_hash, slices, span_hash,
 )
 
 WINDOW_WORDS = 8
@@ -46,12 +46,21 @@ def hash_word(word: str) -> np.uint64:
 UNIT_HASHES = np.sort(np.array([hash_word(unit) for unit in UNITS], dtype=np.uint64))
 
 
-def canonical_words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code and own hash of every word, and each document's first word.
+def casefold(part: Slice) -> Slice:
+    """The same texts without upper and lower case, in any script. No word is joined or split by this."""
+    data = part.data.tobytes()
+    texts = [
+        data[start:end].decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+        for start, end in zip(part.offsets[:-1].tolist(), part.offsets[1:].tolist())
+    ]
+    offsets = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+    return Slice(part.first_row, np.frombuffer(b"".join(texts), np.uint8), offsets)
 
-    Words are runs of letters and digits, with a point or comma between digits inside them. A word that
-    begins with a digit becomes the number placeholder, a unit after a number the unit placeholder, and a
-    capitalised word inside a sentence the name placeholder; others are themselves, A-Z in lower case.
+
+def word_spans(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each document's first word.
+
+    Words are runs of letters and digits, with a point or comma between digits inside them.
     """
     data = part.data
     inside = WORD[data]
@@ -65,31 +74,48 @@ def canonical_words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens[1:] &= ~inside[:-1] | edge[1:-1]
     closes[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    bounds = np.searchsorted(starts, part.offsets)
-    own = span_hash(prefix_hash(BYTE_CODES[LOWER[data]]), starts, ends)
-    codes = own.copy()
-    number = digit[starts]
+    return starts, ends, np.searchsorted(starts, part.offsets)
+
+
+def capitalised(part: Slice) -> np.ndarray:
+    """Which words begin with a capital inside a sentence."""
+    data = part.data
+    starts, ends, bounds = word_spans(part)
     stops = np.concatenate([[0], np.cumsum(SENTENCE_END[data])])
     previous = np.concatenate([[0], ends[:-1]])
-    opening = stops[starts] > stops[previous]
-    first = bounds[:-1][bounds[:-1] < len(starts)]
-    opening[first] = True
-    after = np.concatenate([[False], number[:-1]])
-    after[first] = False
+    opening = stops[starts] > stops[previous[:len(starts)]]
+    opening[bounds[:-1][bounds[:-1] < len(starts)]] = True
     following = starts + 1 < len(data)
     second = data[np.minimum(starts + 1, len(data) - 1)] if len(data) else data
     latin = (data[starts] == 0xC3) & following & (second >= 0x80) & (second <= 0x9E)
-    codes[(CAPITAL[data[starts]] | latin) & ~opening] = NAME
+    return (CAPITAL[data[starts]] | latin) & ~opening
+
+
+def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts read without and with names: (named, codes, own hashes, each document's first word).
+
+    A word that begins with a digit becomes the number placeholder, a unit after a number the unit
+    placeholder; others are themselves, without case. With names, a capitalised word inside a sentence
+    becomes the name placeholder. The reading without them also finds copies in capitals or lower case.
+    """
+    folded = casefold(part)
+    starts, ends, bounds = word_spans(folded)
+    own = span_hash(prefix_hash(BYTE_CODES[folded.data]), starts, ends)
+    number = DIGIT[folded.data[starts]]
+    after = np.concatenate([[False], number])[:len(starts)]
+    after[bounds[:-1][bounds[:-1] < len(starts)]] = False
     at = np.minimum(np.searchsorted(UNIT_HASHES, own), len(UNIT_HASHES) - 1)
+    codes = own.copy()
     codes[after & (UNIT_HASHES[at] == own)] = UNIT
     codes[number] = NUMBER
-    return codes, own, bounds
+    yield False, codes, own, bounds
+    yield True, np.where(capitalised(part) & (codes > UNIT), NAME, codes), own, bounds
 
 
 def template_windows(
     df: DataFrame, key: str, text: str, window: int = WINDOW_WORDS, bits: bytes | None = None
 ) -> DataFrame:
-    """Windows of ``window`` canonical words: (key, n_words, at, template, slots).
+    """Windows of ``window`` words in both readings: (key, named, at, template, slots).
 
     ``slots`` holds a hash of the word behind each position of the window, 0 where it is literal. Windows
     with fewer than ``MIN_LITERALS`` literal words say too little and are left out, and so are those whose
@@ -101,34 +127,36 @@ def template_windows(
         wanted = np.frombuffer(shared.value, np.uint8) if shared else None
         for batch in batches:
             for part in slices(batch.column(1)):
-                codes, own, bounds = canonical_words(part)
-                words = np.diff(bounds)
-                at = np.arange(max(len(codes) - window + 1, 0))
-                document = np.repeat(np.arange(len(part)), words)[:len(at)]
-                literal = np.concatenate([[0], np.cumsum(codes > UNIT)])
-                keep = (at + window <= bounds[1:][document]) & (literal[at + window] - literal[at] >= MIN_LITERALS)
-                at, document = at[keep], document[keep]
-                template = span_hash(prefix_hash(mix(codes)), at, at + window).view(np.int64)
-                if wanted is not None:
-                    bit = template % FILTER_BITS
-                    found = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                    at, document, template = at[found], document[found], template[found]
-                slots = np.where(codes <= UNIT, own, np.uint64(0)).view(np.int64)
-                slots = slots[at[:, None] + np.arange(window)].ravel() if len(at) else slots[:0]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(part.first_row + document)),
-                        pa.array(words[document], pa.int64()),
-                        pa.array(at - bounds[document], pa.int64()),
-                        pa.array(template),
-                        pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * window, pa.array(slots)),
-                    ],
-                    names=["key", "n_words", "at", "template", "slots"],
-                )
+                for named, codes, own, bounds in readings(part):
+                    yield windows_of(batch.column(0), part, named, codes, own, bounds, wanted)
+
+    def windows_of(keys, part, named, codes, own, bounds, wanted) -> pa.RecordBatch:
+        at = np.arange(max(len(codes) - window + 1, 0))
+        document = np.repeat(np.arange(len(part)), np.diff(bounds))[:len(at)]
+        literal = np.concatenate([[0], np.cumsum(codes > UNIT)])
+        keep = (at + window <= bounds[1:][document]) & (literal[at + window] - literal[at] >= MIN_LITERALS)
+        at, document = at[keep], document[keep]
+        template = span_hash(prefix_hash(mix(codes)), at, at + window).view(np.int64)
+        if wanted is not None:
+            bit = template % FILTER_BITS
+            found = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            at, document, template = at[found], document[found], template[found]
+        slots = np.where(codes <= UNIT, own, np.uint64(0)).view(np.int64)
+        slots = slots[at[:, None] + np.arange(window)].ravel() if len(at) else slots[:0]
+        return pa.RecordBatch.from_arrays(
+            [
+                keys.take(pa.array(part.first_row + document)),
+                pa.array(np.full(len(at), named)),
+                pa.array(at - bounds[document], pa.int64()),
+                pa.array(template),
+                pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * window, pa.array(slots)),
+            ],
+            names=["key", "named", "at", "template", "slots"],
+        )
 
     key_type = df.schema[key].dataType.simpleString()
     return df.select(F.col(key), F.col(text)).mapInArrow(
-        cut, f"key {key_type}, n_words long, at long, template long, slots array<long>")
+        cut, f"key {key_type}, named boolean, at long, template long, slots array<long>")
 
 
 def template_filter(windows: DataFrame) -> bytes:
@@ -157,7 +185,8 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Documents that hold a benchmark item: (``key``, ``item``, coverage, changed_slots).
 
-    Texts become templates, with typed placeholders for numbers, names and units. Windows of template words
+    Texts become templates, with typed placeholders for numbers, names and units. They are also read without
+    case and with names as plain words; an item counts if either reading finds it. Windows of template words
     are joined by hash. All windows at one distance between document and item belong together; they count
     only if their slots are consistent, so that each value in the item stands for one value in the document.
     ``coverage`` is the share of the item's windows found so; ``changed_slots`` counts values that differ.
@@ -166,12 +195,12 @@ def find_benchmark_items(
     one document. Null texts and texts or items under ``window`` words match nothing, nor do null keys.
     """
     items = template_windows(benchmark, item, item_text, window).select(
-        F.col("key").alias("item"), F.col("at").alias("item_at"), "template", F.col("slots").alias("item_slots"))
-    sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
+        F.col("key").alias("item"), "named", F.col("at").alias("item_at"), "template", F.col("slots").alias("item_slots"))
+    sizes = items.groupBy("item", "named").agg(F.countDistinct("item_at").alias("windows"))
     found = template_windows(df, key, text, window, template_filter(items))
     match = ["key", "item", "distance"]
-    pairs = found.join(items, "template").select(
-        "key", "item", (F.col("at") - F.col("item_at")).alias("distance"), "item_at",
+    pairs = found.join(items, ["named", "template"]).select(
+        "key", "item", "named", (F.col("at") - F.col("item_at")).alias("distance"), "item_at",
         F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0).alias("slots"),
     )
     consistent = (
@@ -183,9 +212,9 @@ def find_benchmark_items(
         )
     )
     covered = (
-        pairs.groupBy(*match).agg(F.countDistinct("item_at").alias("matched"))
+        pairs.groupBy(*match, "named").agg(F.countDistinct("item_at").alias("matched"))
         .join(consistent, match, "left").filter(~F.coalesce("mixed", F.lit(False)))
-        .join(sizes, "item").withColumn("coverage", F.col("matched") / F.col("windows"))
+        .join(sizes, ["item", "named"]).withColumn("coverage", F.col("matched") / F.col("windows"))
         .filter(F.col("coverage") >= min_coverage)
     )
     return covered.groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(

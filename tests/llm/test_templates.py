@@ -27,6 +27,13 @@ def test_changed_numbers_names_and_units_are_found(spark):
     assert hits[1, 1] == 0 and hits[2, 1] >= 4
 
 
+def test_copies_in_capitals_or_lower_case_are_found(spark):
+    item = "In der Nähe von Öhringen fährt Frau Weiß mit Änne über die große Brücke, und Jörg zählt 12 Boote am Ufer."
+    rows = [(1, item.upper()), (2, item.lower()), (3, ITEMS[0][1].upper()), (4, ITEMS[0][1].lower())]
+    out = find_benchmark_items(frame(spark, rows), frame(spark, [*ITEMS, (5, item)], "item_id long, text string"))
+    assert {tuple(row) for row in out.collect()} == {(1, 5, 1.0, 0), (2, 5, 1.0, 0), (3, 1, 1.0, 0), (4, 1, 1.0, 0)}
+
+
 def test_empty_tables_give_no_rows(spark):
     assert found(spark, []) == {}
     none = frame(spark, [], "item_id long, text string")
