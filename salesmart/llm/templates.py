@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import (
-    BYTE_CODES, Slice, mix, prefix_hash, slices, span_hash,
+    BYTE_CODES, SPACE, Slice, mix, prefix_hash, slices, span_hash,
 )
 
 WINDOW_WORDS = 8
@@ -36,6 +37,9 @@ CAPITAL = np.zeros(256, dtype=bool)
 CAPITAL[ord("A"):ord("Z") + 1] = True
 SENTENCE_END = np.zeros(256, dtype=bool)
 SENTENCE_END[[ord(c) for c in ".!?:\n"]] = True
+#: What may stand between the words of one name.
+NAME_GAP = SPACE.copy()
+NAME_GAP[[ord("-"), ord("'")]] = True
 
 
 def hash_word(word: str) -> np.uint64:
@@ -77,8 +81,8 @@ def word_spans(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, part.offsets)
 
 
-def capitalised(part: Slice) -> np.ndarray:
-    """Which words begin with a capital inside a sentence."""
+def capitalised(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Which words begin with a capital inside a sentence, and which could go on with a name before them."""
     data = part.data
     starts, ends, bounds = word_spans(part)
     stops = np.concatenate([[0], np.cumsum(SENTENCE_END[data])])
@@ -88,15 +92,16 @@ def capitalised(part: Slice) -> np.ndarray:
     following = starts + 1 < len(data)
     second = data[np.minimum(starts + 1, len(data) - 1)] if len(data) else data
     latin = (data[starts] == 0xC3) & following & (second >= 0x80) & (second <= 0x9E)
-    return (CAPITAL[data[starts]] | latin) & ~opening
+    apart = np.concatenate([[0], np.cumsum(~NAME_GAP[data])])
+    return (CAPITAL[data[starts]] | latin) & ~opening, apart[starts] == apart[previous[:len(starts)]]
 
 
-def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts read without and with names: (named, codes, own hashes, each document's first word).
+def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts read without and with names: (named, codes, own hashes, positions, each document's first code).
 
     A word that begins with a digit becomes the number placeholder, a unit after a number the unit
-    placeholder; others are themselves, without case. With names, a capitalised word inside a sentence
-    becomes the name placeholder. The reading without them also finds copies in capitals or lower case.
+    placeholder; others are themselves, without case. With names, a run of capitalised words
+    inside a sentence becomes one name placeholder; positions still count its words. The reading without them also finds copies in capitals or lower case.
     """
     folded = casefold(part)
     starts, ends, bounds = word_spans(folded)
@@ -108,8 +113,14 @@ def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.nda
     codes = own.copy()
     codes[after & (UNIT_HASHES[at] == own)] = UNIT
     codes[number] = NUMBER
-    yield False, codes, own, bounds
-    yield True, np.where(capitalised(part) & (codes > UNIT), NAME, codes), own, bounds
+    position = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    yield False, codes, own, position, bounds
+    capital, goes_on = capitalised(part)
+    name = capital & (codes > UNIT)
+    heads = np.flatnonzero(~(name & goes_on & np.concatenate([[False], name])[:len(name)]))
+    tails = np.append(heads[1:], len(codes))[:len(heads)]
+    whole = np.where(tails - heads > 1, span_hash(prefix_hash(own), heads, tails), own[heads])
+    yield True, np.where(name, NAME, codes)[heads], whole, position[heads], np.searchsorted(heads, bounds)
 
 
 def template_windows(
@@ -127,10 +138,10 @@ def template_windows(
         wanted = np.frombuffer(shared.value, np.uint8) if shared else None
         for batch in batches:
             for part in slices(batch.column(1)):
-                for named, codes, own, bounds in readings(part):
-                    yield windows_of(batch.column(0), part, named, codes, own, bounds, wanted)
+                for reading in readings(part):
+                    yield windows_of(batch.column(0), part, wanted, *reading)
 
-    def windows_of(keys, part, named, codes, own, bounds, wanted) -> pa.RecordBatch:
+    def windows_of(keys, part, wanted, named, codes, own, position, bounds) -> pa.RecordBatch:
         at = np.arange(max(len(codes) - window + 1, 0))
         document = np.repeat(np.arange(len(part)), np.diff(bounds))[:len(at)]
         literal = np.concatenate([[0], np.cumsum(codes > UNIT)])
@@ -147,7 +158,7 @@ def template_windows(
             [
                 keys.take(pa.array(part.first_row + document)),
                 pa.array(np.full(len(at), named)),
-                pa.array(at - bounds[document], pa.int64()),
+                pa.array(position[at], pa.int64()),
                 pa.array(template),
                 pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * window, pa.array(slots)),
             ],
@@ -173,6 +184,37 @@ def template_filter(windows: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def best_match(matches: list[dict], sizes: dict[bool, int]) -> tuple[float, int]:
+    """Highest share of an item's windows that belong together in a document, and the values changed there.
+
+    ``sizes`` counts the item's windows in each reading. Windows at one distance belong together if their slots
+    are consistent. Words put in or left out shift what follows, so windows at other distances are added, the
+    fullest distance first, as far as the item is long and as long as all slots stay consistent.
+    """
+    places: dict[int, tuple[set, dict]] = {}
+    mixed = set()
+    for match in matches:
+        windows, values = places.setdefault(match["distance"], (set(), {}))
+        windows.add((match["named"], match["item_at"]))
+        for pair in match["slots"]:
+            if values.setdefault(pair["item_slots"], pair["slots"]) != pair["slots"]:
+                mixed.add(match["distance"])
+    distances = sorted(set(places) - mixed)
+    reach = max(sizes.values())
+    best = (0.0, 0)
+    for start in distances:
+        near = distances[bisect_left(distances, start - reach):bisect_right(distances, start + reach)]
+        windows, values = set(), {}
+        for distance in sorted(near, key=lambda one: (one != start, -len(places[one][0]), abs(one - start))):
+            more, others = places[distance]
+            if not more <= windows and all(values.get(slot, value) == value for slot, value in others.items()):
+                windows |= more
+                values |= others
+        coverage = max(sum(kind == named for kind, _ in windows) / size for named, size in sizes.items() if size)
+        best = max(best, (coverage, -sum(slot != value for slot, value in values.items())))
+    return best[0], -best[1]
+
+
 def find_benchmark_items(
     df: DataFrame,
     benchmark: DataFrame,
@@ -187,40 +229,42 @@ def find_benchmark_items(
 
     Texts become templates, with typed placeholders for numbers, names and units. They are also read without
     case and with names as plain words; an item counts if either reading finds it. Windows of template words
-    are joined by hash. All windows at one distance between document and item belong together; they count
-    only if their slots are consistent, so that each value in the item stands for one value in the document.
-    ``coverage`` is the share of the item's windows found so; ``changed_slots`` counts values that differ.
+    are joined by hash. Windows at one distance between document and item, or at nearby ones, belong together;
+    they count only if their slots are consistent, so that each value in the item stands for one value in the
+    document. ``coverage`` is the share of the item's windows found so; ``changed_slots`` counts values that differ.
 
     One row per document key and item with at least ``min_coverage``. Repeated rows and equal keys count as
     one document. Null texts and texts or items under ``window`` words match nothing, nor do null keys.
     """
     items = template_windows(benchmark, item, item_text, window).select(
         F.col("key").alias("item"), "named", F.col("at").alias("item_at"), "template", F.col("slots").alias("item_slots"))
-    sizes = items.groupBy("item", "named").agg(F.countDistinct("item_at").alias("windows"))
+    sizes = items.groupBy("item").agg(
+        F.countDistinct(F.when(~F.col("named"), F.col("item_at"))).alias("plain"),
+        F.countDistinct(F.when(F.col("named"), F.col("item_at"))).alias("with_names"))
     found = template_windows(df, key, text, window, template_filter(items))
-    match = ["key", "item", "distance"]
-    pairs = found.join(items, ["named", "template"]).select(
+    pairs = found.filter("key is not null").join(items, ["named", "template"]).select(
         "key", "item", "named", (F.col("at") - F.col("item_at")).alias("distance"), "item_at",
         F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0).alias("slots"),
     )
-    consistent = (
-        pairs.select(*match, F.explode("slots").alias("slot"))
-        .groupBy(*match, "slot.item_slots").agg(F.min("slot.slots").alias("low"), F.max("slot.slots").alias("high"))
-        .groupBy(*match).agg(
-            F.max(F.col("low") != F.col("high")).alias("mixed"),
-            F.sum((F.col("low") != F.col("item_slots")).cast("long")).alias("changed_slots"),
-        )
-    )
-    covered = (
-        pairs.groupBy(*match, "named").agg(F.countDistinct("item_at").alias("matched"))
-        .join(consistent, match, "left").filter(~F.coalesce("mixed", F.lit(False)))
-        .join(sizes, ["item", "named"]).withColumn("coverage", F.col("matched") / F.col("windows"))
+    together = pairs.groupBy("key", "item").agg(
+        F.collect_set(F.struct("named", "distance", "item_at", "slots")).alias("matches"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [
+                best_match(matches.as_py(), {False: plain.as_py(), True: with_names.as_py()})
+                for matches, plain, with_names in zip(*batch.columns[2:])
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([one[0] for one in best], pa.float64()),
+                 pa.array([one[1] for one in best], pa.int64())], names=[key, item, "coverage", "changed_slots"])
+
+    types = [df.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()]
+    return (
+        together.join(sizes, "item").select("key", "item", "matches", "plain", "with_names")
+        .mapInArrow(judge, f"`{key}` {types[0]}, `{item}` {types[1]}, coverage double, changed_slots long")
         .filter(F.col("coverage") >= min_coverage)
     )
-    return covered.groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(
-        F.max("coverage").alias("coverage"),
-        F.coalesce(F.min("changed_slots"), F.lit(0)).alias("changed_slots"),
-    )
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,6 +34,17 @@ def test_copies_in_capitals_or_lower_case_are_found(spark):
     assert {tuple(row) for row in out.collect()} == {(1, 5, 1.0, 0), (2, 5, 1.0, 0), (3, 1, 1.0, 0), (4, 1, 1.0, 0)}
 
 
+def test_words_put_in_or_left_out_do_not_hide_an_item(spark):
+    question, long = ITEMS[0][1], ITEMS[1][1].split()
+    rows = [
+        (1, question.replace("Tom", "Mary Ann")), (2, question.replace("and later", "and then later")),
+        (3, " ".join(long[:20] + ["really", "quite"] + long[20:])), (4, " ".join(long[:20] + long[21:])),
+        (5, " ".join(long[:14]) + " " + prose(5, 300) + " " + " ".join(long[-14:])),
+        (6, question.replace("Tom", "Bill", 1).replace("and later", "and then later")),
+    ]
+    assert set(found(spark, rows)) == {(1, 1), (2, 1), (3, 2), (4, 2)}
+
+
 def test_empty_tables_give_no_rows(spark):
     assert found(spark, []) == {}
     none = frame(spark, [], "item_id long, text string")
