@@ -96,6 +96,13 @@ def capitalised(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return (CAPITAL[data[starts]] | latin) & ~opening, apart[starts] == apart[previous[:len(starts)]]
 
 
+def plain_words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word without case, whether it begins with a digit, and each document's first word."""
+    folded = casefold(part)
+    starts, ends, bounds = word_spans(folded)
+    return span_hash(prefix_hash(BYTE_CODES[folded.data]), starts, ends), DIGIT[folded.data[starts]], bounds
+
+
 def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The texts read without and with names: (named, codes, own hashes, positions, each document's first code).
 
@@ -103,12 +110,9 @@ def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.nda
     placeholder; others are themselves, without case. With names, a run of capitalised words
     inside a sentence becomes one name placeholder; positions still count its words. The reading without them also finds copies in capitals or lower case.
     """
-    folded = casefold(part)
-    starts, ends, bounds = word_spans(folded)
-    own = span_hash(prefix_hash(BYTE_CODES[folded.data]), starts, ends)
-    number = DIGIT[folded.data[starts]]
-    after = np.concatenate([[False], number])[:len(starts)]
-    after[bounds[:-1][bounds[:-1] < len(starts)]] = False
+    own, number, bounds = plain_words(part)
+    after = np.concatenate([[False], number])[:len(own)]
+    after[bounds[:-1][bounds[:-1] < len(own)]] = False
     at = np.minimum(np.searchsorted(UNIT_HASHES, own), len(UNIT_HASHES) - 1)
     codes = own.copy()
     codes[after & (UNIT_HASHES[at] == own)] = UNIT
@@ -123,6 +127,11 @@ def readings(part: Slice) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.nda
     yield True, np.where(name, NAME, codes)[heads], whole, position[heads], np.searchsorted(heads, bounds)
 
 
+def in_filter(wanted: np.ndarray, template: np.ndarray) -> np.ndarray:
+    bit = template % FILTER_BITS
+    return (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
 def template_windows(
     df: DataFrame, key: str, text: str, window: int = WINDOW_WORDS, bits: bytes | None = None
 ) -> DataFrame:
@@ -149,8 +158,7 @@ def template_windows(
         at, document = at[keep], document[keep]
         template = span_hash(prefix_hash(mix(codes)), at, at + window).view(np.int64)
         if wanted is not None:
-            bit = template % FILTER_BITS
-            found = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            found = in_filter(wanted, template)
             at, document, template = at[found], document[found], template[found]
         slots = np.where(codes <= UNIT, own, np.uint64(0)).view(np.int64)
         slots = slots[at[:, None] + np.arange(window)].ravel() if len(at) else slots[:0]
@@ -184,6 +192,50 @@ def template_filter(windows: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def whole_texts(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Hash of each text's full word sequence without case: (key, n_words, template); none without words."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                own, _, bounds = plain_words(part)
+                rows = np.flatnonzero(np.diff(bounds))
+                template = span_hash(prefix_hash(own), bounds[rows], bounds[rows + 1]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(part.first_row + rows)), pa.array(np.diff(bounds)[rows], pa.int64()),
+                     pa.array(template)], names=["key", "n_words", "template"])
+
+    key_type = df.schema[key].dataType.simpleString()
+    return df.select(F.col(key), F.col(text)).mapInArrow(whole, f"key {key_type}, n_words long, template long")
+
+
+def find_whole_texts(df: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """(key, item) where a text holds all words of an item of ``wanted`` (item, n_words, template) in a row."""
+    lengths = [row.n_words for row in wanted.select("n_words").distinct().collect()]
+    key_type = df.schema[key].dataType.simpleString()
+    if not lengths:
+        return df.sparkSession.createDataFrame([], f"key {key_type}, item {wanted.schema['item'].dataType.simpleString()}")
+    shared = df.sparkSession.sparkContext.broadcast(template_filter(wanted))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(shared.value, np.uint8)
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                own, _, bounds = plain_words(part)
+                prefix = prefix_hash(own)
+                document = np.repeat(np.arange(len(part)), np.diff(bounds))
+                for length in lengths:
+                    at = np.flatnonzero(np.arange(len(own)) + length <= bounds[1:][document])
+                    template = span_hash(prefix, at, at + length).view(np.int64)
+                    found = in_filter(bits, template)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(part.first_row + document[at[found]])), pa.array(template[found])],
+                        names=["key", "template"])
+
+    found = df.select(F.col(key), F.col(text)).filter(F.col(key).isNotNull()).mapInArrow(runs, f"key {key_type}, template long")
+    return found.distinct().join(wanted, "template").select("key", "item").distinct()
+
+
 def best_match(matches: list[dict], sizes: dict[bool, int]) -> tuple[float, int]:
     """Highest share of an item's windows that belong together in a document, and the values changed there.
 
@@ -233,8 +285,11 @@ def find_benchmark_items(
     they count only if their slots are consistent, so that each value in the item stands for one value in the
     document. ``coverage`` is the share of the item's windows found so; ``changed_slots`` counts values that differ.
 
+    Items without windows, being short or mostly values, are found only where all their words stand in a row,
+    values included.
+
     One row per document key and item with at least ``min_coverage``. Repeated rows and equal keys count as
-    one document. Null texts and texts or items under ``window`` words match nothing, nor do null keys.
+    one document. Texts and items that are null or without words match nothing, nor do null keys.
     """
     items = template_windows(benchmark, item, item_text, window).select(
         F.col("key").alias("item"), "named", F.col("at").alias("item_at"), "template", F.col("slots").alias("item_slots"))
@@ -260,10 +315,13 @@ def find_benchmark_items(
                  pa.array([one[1] for one in best], pa.int64())], names=[key, item, "coverage", "changed_slots"])
 
     types = [df.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()]
+    whole = whole_texts(benchmark, item, item_text).withColumnRenamed("key", "item").join(sizes, "item", "left_anti")
+    exact = find_whole_texts(df, key, text, whole.filter("item is not null")).select(
+        F.col("key").alias(key), F.col("item").alias(item), F.lit(1.0).alias("coverage"), F.lit(0).cast("long").alias("changed_slots"))
     return (
         together.join(sizes, "item").select("key", "item", "matches", "plain", "with_names")
         .mapInArrow(judge, f"`{key}` {types[0]}, `{item}` {types[1]}, coverage double, changed_slots long")
-        .filter(F.col("coverage") >= min_coverage)
+        .filter(F.col("coverage") >= min_coverage).union(exact)
     )
 
 

@@ -45,6 +45,16 @@ def test_words_put_in_or_left_out_do_not_hide_an_item(spark):
     assert set(found(spark, rows)) == {(1, 1), (2, 1), (3, 2), (4, 2)}
 
 
+def test_items_without_windows_are_found_as_a_whole(spark):
+    items = [(1, "What is 12 times 7?"), (2, "Add 1 2 3 4 5 6 7 8 9 now"), (3, "?"), (4, None), (5, ITEMS[1][1])]
+    rows = [
+        (1, prose(1, 30) + ". WHAT IS 12 times 7? " + prose(2, 30)), (2, "What is 12 times 8?"), (3, "add 1 2 3 4 5 6 7 8 9 now"),
+        (4, "What is 12"), (5, "times 7"), (6, None), (7, ""), (8, "?"), (9, ITEMS[1][1]), (None, "What is 12 times 7?"),
+    ]
+    out = find_benchmark_items(frame(spark, rows), frame(spark, items, "item_id long, text string"))
+    assert sorted(tuple(row) for row in out.collect()) == [(1, 1, 1.0, 0), (3, 2, 1.0, 0), (9, 5, 1.0, 0)]
+
+
 def test_empty_tables_give_no_rows(spark):
     assert found(spark, []) == {}
     none = frame(spark, [], "item_id long, text string")
