@@ -27,9 +27,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near copies."""
+    """Keep the document with the smallest ``doc_id`` of each group of near copies.
+
+    Rows with equal ``doc_id`` and text are one document and stay once. ``doc_id`` should name one text only.
+    """
     groups = near_copies.near_copy_groups(docs).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_anti").unionByName(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_one_of_many_copies_keeps_its_text(spark, tmp_path):
     assert not set(kept) & set(range(1, 12)) and all(text.strip() for text in kept.values())
 
 
+def test_repeated_rows_stay_once(spark):
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (3, prose(1, 60)), (4, prose(4, 60)), (4, prose(5, 60))]
+    docs = spark.createDataFrame([(i, text, "one", None, len(text)) for i, text in texts], COLUMNS)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == sorted({*texts} - {texts[3]})
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
