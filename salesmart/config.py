@@ -46,3 +46,9 @@ class Stager:
         path = f"{self.root}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+    def discard(self, *names: str) -> None:
+        """Delete layers staged here that no later action reads; without names, all of them."""
+        for path in [f"{self.root}/{name}" for name in names] or [self.root]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -90,13 +90,17 @@ def _paired_totals(left: DataFrame, right: DataFrame, left_value: Column, right_
     return tagged
 
 
-def row_count_gate(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Row counts of ``source`` and ``target``, which must be equal."""
-    tagged = _paired_totals(source, target, F.lit(1), F.lit(1))
-    m = tagged.agg(
-        F.count(F.when(F.col("_side") == 0, 1)).cast("bigint").alias("source_rows"),
-        F.count(F.when(F.col("_side") == 1, 1)).cast("bigint").alias("target_rows"),
-    )
+def row_count_gate(source: DataFrame, target: DataFrame, target_rows: str | None = None) -> DataFrame:
+    """Row counts of ``source`` and ``target``, which must be equal.
+
+    Where ``target`` holds sums over rows, ``target_rows`` names the column that counts them.
+    """
+    tagged = _paired_totals(source, target, F.lit(1), F.col(target_rows) if target_rows else F.lit(1))
+
+    def side_rows(i: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_side") == i, F.col("_v"))), F.lit(0)).cast("bigint")
+
+    m = tagged.agg(side_rows(0).alias("source_rows"), side_rows(1).alias("target_rows"))
     return m.select(
         "source_rows",
         "target_rows",
@@ -122,8 +126,12 @@ def total_gate(
     def side_sum(i: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("_side") == i, F.col("_v"))), F.lit(0)).cast(MONEY_TOTAL)
 
-    m = tagged.agg(side_sum(0).alias("detail_total"), side_sum(1).alias("aggregate_total"))
-    return m.select(
+    return compared_totals(tagged.agg(side_sum(0).alias("detail_total"), side_sum(1).alias("aggregate_total")))
+
+
+def compared_totals(totals: DataFrame) -> DataFrame:
+    """The gate over one row with ``detail_total`` and ``aggregate_total``."""
+    return totals.select(
         "detail_total",
         "aggregate_total",
         (F.col("detail_total") == F.col("aggregate_total")).alias("passed"),

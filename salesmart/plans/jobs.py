@@ -77,7 +77,11 @@ def build_sales_tables(
     broadcast_bytes: int = BROADCAST_BYTES,
     check_keys: bool = True,
 ) -> SalesTables:
-    """Build, stage and gate the six sales tables. Raises on a failed gate.
+    """Build and gate the six sales tables. Raises on a failed gate.
+
+    Order lines are staged once, checked; the clean, rejected and enriched lines are views of them. Profit is
+    summed per customer and product before the lookups. These sums hold every line that the lookups lose
+    or multiply, so the gates on them hold for the enriched lines too, which are only joined when written.
 
     Without ``check_keys`` a dimension row with a NULL key is kept; no order line matches it.
     """
@@ -95,18 +99,15 @@ def build_sales_tables(
 
     checked = stager.stage(model.checked_orders(orders_raw, stager=stager), "checked_orders")
     clean, quarantine = model.split_orders(checked, clock)
-    enriched = stager.stage(
-        model.enriched_orders(
-            clean,
-            customers,
-            products,
-            broadcast_customers=fits_broadcast(customers.select(*model.CUSTOMER_LOOKUP), broadcast_bytes),
-            broadcast_products=fits_broadcast(products.select(*model.PRODUCT_LOOKUP), broadcast_bytes),
-        ),
-        "order_enriched",
+    enriched = model.enriched_orders(
+        clean,
+        customers,
+        products,
+        broadcast_customers=fits_broadcast(customers.select(*model.CUSTOMER_LOOKUP), broadcast_bytes),
+        broadcast_products=fits_broadcast(products.select(*model.PRODUCT_LOOKUP), broadcast_bytes),
     )
-    aggregate = stager.stage(model.profit_aggregate(enriched), "profit_aggregate")
-    enforce_all(gates.row_count_gate(clean, enriched), gates.total_gate(enriched, aggregate))
+    aggregate = stager.stage(model.profit_aggregate_from_lines(clean, customers, products), "profit_aggregate")
+    enforce_all(gates.row_count_gate(clean, aggregate, "order_line_count"), gates.total_gate(clean, aggregate))
     return SalesTables(customers, products, clean, quarantine, enriched, aggregate)
 
 
@@ -144,11 +145,15 @@ def transform_job(
     """Clean, validate, enrich and aggregate into the six sales tables.
 
     All gates pass before the first write; the six tables are then replaced
-    and their row counts returned.
+    and their row counts returned. Staged layers are deleted once the tables hold their rows.
     """
     create_namespace(spark, namespace)
-    tables = build_sales_tables(spark, customers_raw, products_raw, orders_raw, clock, check_keys=check_keys)
-    return publish(spark, tables.by_name(), namespace, storage_format, on_table_written)
+    stager = Stager(spark, "transform")
+    try:
+        tables = build_sales_tables(spark, customers_raw, products_raw, orders_raw, clock, stager, check_keys=check_keys)
+        return publish(spark, tables.by_name(), namespace, storage_format, on_table_written)
+    finally:
+        stager.discard()
 
 
 def transform_from_namespace(
@@ -216,13 +221,16 @@ def full_refresh(
     sales_namespace: str,
     run_id: str,
     load_time: dt.datetime,
+    check_headers: bool = False,
 ) -> DataFrame:
     """Ingest, transform the raw tables just written, then run the reports.
 
     Takes delivered files as ``landing_files`` reads them and returns the row counts of the nine tables
     written. A failed gate raises its message; the raw tables are then written, the sales tables untouched.
+    With ``check_headers`` a file with a missing or moved column stops the run before any table is written.
     """
-    raw_counts = ingest_job(spark, workbooks, csv_files, json_files, raw_namespace, run_id, load_time).drop("run_id")
+    raw_counts = ingest_job(
+        spark, workbooks, csv_files, json_files, raw_namespace, run_id, load_time, check_headers=check_headers).drop("run_id")
     sales_counts = transform_from_namespace(spark, raw_namespace, sales_namespace, load_time)
     report_job(spark, qualified(sales_namespace, "profit_aggregate")).count()
     return raw_counts.unionByName(sales_counts)
@@ -295,6 +303,7 @@ def layer_reconciliation_query(spark: SparkSession, source_dir: str) -> DataFram
     c, p, o = _raw(spark, source_dir)
     stager = Stager(spark, "reconcile")
     tables = build_sales_tables(spark, c, p, o, DEFAULT_CLOCK, stager)
+    tables.enriched = stager.stage(tables.enriched, "order_enriched")
     return layer_reconciliation(o, tables)
 
 

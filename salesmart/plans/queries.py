@@ -350,9 +350,11 @@ def gate_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gate_profit_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = SalesModel(spark, source_dir)
-    enriched = m.enriched
-    return gates.total_gate(enriched, model.profit_aggregate(enriched))
+    """Both totals from one pass over the enriched lines: each group's plain sum, and its profit as reported."""
+    groups = SalesModel(spark, source_dir).enriched.groupBy(*model.AGGREGATE_KEYS).agg(F.sum("profit").alias("profit"))
+    total = [F.coalesce(F.sum(column), F.lit(0)).cast(gates.MONEY_TOTAL)
+             for column in (F.col("profit"), F.col("profit").cast(model.MONEY))]
+    return gates.compared_totals(groups.agg(total[0].alias("detail_total"), total[1].alias("aggregate_total")))
 
 
 # ------------------------------------------------------------ file scans

@@ -43,6 +43,40 @@ def test_failed_gate_writes_nothing(spark, sf_small):
     assert [r[0] for r in stamps] == [CLOCK]
 
 
+def test_a_stopped_transform_completes_when_run_again(spark, sf_small):
+    sources = raw(spark, sf_small)
+    whole, ns = jobs.fresh_namespace("whole"), jobs.fresh_namespace("stopped")
+    jobs.transform_job(spark, *sources, whole, CLOCK)
+    jobs.transform_job(spark, *sources, ns, dt.datetime(2019, 1, 1))
+
+    class Stop(Exception):
+        pass
+
+    for tables in range(1, 6):
+        written = []
+
+        def stop(name):
+            written.append(name)
+            if len(written) == tables:
+                raise Stop
+
+        with pytest.raises(Stop):
+            jobs.transform_job(spark, *sources, ns, CLOCK, on_table_written=stop)
+        jobs.transform_job(spark, *sources, ns, CLOCK)
+        for name in jobs.SALES_TABLES:
+            assert jobs.same_rows(spark.table(qualified(ns, name)), spark.table(qualified(whole, name)))
+
+
+def test_transform_stages_each_line_once_and_cleans_up(spark, sf_small, monkeypatch):
+    staged, discarded = [], []
+    stage, discard = Stager.stage, Stager.discard
+    monkeypatch.setattr(Stager, "stage", lambda self, df, name: staged.append(name) or stage(self, df, name))
+    monkeypatch.setattr(Stager, "discard", lambda self, *names: discarded.append(self.root) or discard(self, *names))
+    jobs.transform_job(spark, *raw(spark, sf_small), jobs.fresh_namespace(), CLOCK)
+    assert sorted(staged) == ["checked_orders", "customers_enriched", "products_enriched", "profit_aggregate", "repeated_row_id"]
+    assert len(discarded) == 1 and not os.path.exists(discarded[0].removeprefix("file:"))
+
+
 def test_report_job_and_reconciliation(spark, sf_small):
     c, p, o = raw(spark, sf_small)
     ns = jobs.fresh_namespace()
@@ -71,8 +105,6 @@ def test_partitioned_write_prunes_years(spark, sf_small):
 def _loads(spark):
     """Three loads made up for the test; keys 2 and 5 are reused later."""
     t = [dt.datetime(2017, m, 2) for m in (3, 4, 5)]
-    first = rows.orders(spark, {"row_id": 1}, {"row_id": 2}, {"row_id": 3, "quantity": 0}, {"row_id": None},
-                        loaded=None) if False else None
     l0 = spark.createDataFrame(rows._rows(rows.ORDER_DEFAULT, [
         {"row_id": 1}, {"row_id": 2, "customer_id": "VT-000000058"}, {"row_id": 3, "quantity": 0}, {"row_id": None},
         {"row_id": 5, "profit": Decimal("-3.00")}], rows.ORDER_TABLE_SCHEMA, t[0]), rows.ORDER_TABLE_SCHEMA)
