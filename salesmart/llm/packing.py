@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tokens import Encoder, read_ranks
+from salesmart.llm.tokens import Encoder, read_vocabulary
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -75,11 +75,11 @@ def pack(
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     groups = -(-total // group_bytes) or 1
-    ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
     key_type = df.schema[key].dataType.simpleString()
 
     def pack_group(table: pa.Table) -> pa.Table:
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(vocabulary.value)
         documents, starts, pieces, totals = [], [], [], []
         for row, text in enumerate(table.column("text")):
             ids = np.array([*encoder.encode(text.as_py()), end_id], dtype="<u4")

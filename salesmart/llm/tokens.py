@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -13,42 +14,69 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.config import Stager
+
 #: Splits a text into the pieces that byte pairs are merged in.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Gives the same pieces, faster, where no two white-space characters stand together.
 NARROW_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 WIDE_SPACE = re.compile(r"\s\s")
+#: White space so long that the split pattern, which looks ahead from each character, would run out of memory.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 RANK_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 LENGTHS_PER_BAND = 4096
 
+Vocabulary = tuple[bytes, dict[str, int]]
+
+
 class Encoder:
-    """Encodes texts to token ids from a rank file's content."""
+    """Encodes texts to token ids from a vocabulary: a rank file's content, and whole tokens with their ids."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, self.added = vocabulary
         pairs = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.any_space, self.narrow_space = (
+        self.any_space, self.narrow_space, self.only_space = (
             tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
-            for pattern in (SPLIT_PATTERN, NARROW_PATTERN)
+            for pattern in (SPLIT_PATTERN, NARROW_PATTERN, r"\s+")
         )
+        self.whole = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for found in self.whole.finditer(text):
+            ids += [*self.encode_words(text[at:found.start()]), self.added[found[0]]]
+            at = found.end()
+        return ids + self.encode_words(text[at:]) if at else self.encode_words(text)
+
+    def encode_words(self, text: str) -> list[int]:
+        """A text without whole tokens. White space before a word leaves its last character to the word."""
+        ids, at = [], 0
+        for found in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = found.end() - (found.end() < len(text))
+            ids += self.encode_short(text[at:found.start()]) + self.only_space.encode_ordinary(text[found.start():end])
+            at = end
+        return ids + self.encode_short(text[at:]) if at else self.encode_short(text)
+
+    def encode_short(self, text: str) -> list[int]:
         return (self.any_space if WIDE_SPACE.search(text) else self.narrow_space).encode_ordinary(text)
 
 
-def read_ranks(tokenizer_dir: str | None = None) -> bytes:
-    """The vocabulary's rank file, read where the job is started; tasks get its content."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
-        return file.read()
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary's files, read where the job is started; tasks get their content."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANK_FILE), "rb") as ranks, open(os.path.join(folder, VOCABULARY_FILE), "rb") as whole:
+        return ranks.read(), {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_dir: str | None = None) -> Column:
     """Number of token ids of each whole text; 0 for a null or empty one."""
-    ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(vocabulary.value)
         for texts in batches:
             yield texts.map(lambda text: len(encoder.encode(text))).astype("int64")
 
@@ -105,5 +133,6 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Totals for every context limit over all documents."""
-    return context_totals(length_histogram(spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    """Totals for every context limit over all documents; each text is encoded once."""
+    lengths = length_histogram(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return context_totals(Stager(spark, "token-counts").stage(lengths, "lengths"))

@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 
 from salesmart.llm.packing import first_fit_decreasing, pack
-from salesmart.llm.tokens import Encoder, read_ranks
+from salesmart.llm.tokens import Encoder, read_vocabulary
 from tests.llm.texts import frame, prose
 
 
@@ -23,7 +23,7 @@ def test_pieces_restore_every_document(spark):
     texts = {i: prose(i, 17 * i) for i in range(25)} | {30: None, 31: "", 32: prose(5, 3000)}
     rows = [(key, text, "x") for key, text in texts.items()]
     pieces = pack(frame(spark, rows, "doc_id long, text string, ids string"), sequence_tokens=64, group_bytes=4000).collect()
-    encoder, documents, sequences = Encoder(read_ranks()), defaultdict(list), defaultdict(list)
+    encoder, documents, sequences = Encoder(read_vocabulary()), defaultdict(list), defaultdict(list)
     for piece in pieces:
         ids = np.frombuffer(piece.ids, "<u4").tolist()
         assert len(ids) == piece.length
