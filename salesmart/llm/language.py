@@ -29,8 +29,9 @@ Model = dict[str, list[bytes]]
 
 
 def letters_only(text: str) -> str:
-    """Lower-case words joined by single spaces, without digits and punctuation."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip()
+    """Lower-case words joined by single spaces, without digits and punctuation; empty if no letter is left."""
+    words = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def fit(

@@ -21,7 +21,7 @@ def test_held_out_texts_get_their_language(spark):
 
 def test_texts_without_letters_are_undetermined(spark):
     model = fit(frame(spark, labelled(0, 5), "doc_id long, text string, lang string"))
-    odd = frame(spark, [(1, None), (2, ""), (3, "12 !? 7"), (4, prose(1, 50_000))])
+    odd = frame(spark, [(1, None), (2, ""), (3, "12 !? 7 ½ ②"), (4, prose(1, 50_000))])
     rows = odd.select("doc_id", predict(spark, model, F.col("text")).alias("p")).orderBy("doc_id").collect()
     assert [row.p.lang_pred for row in rows] == ["und", "und", "und", "one"]
     assert [row.p.accepted for row in rows] == [False, False, False, True]
