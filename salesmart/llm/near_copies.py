@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import Stager
 from salesmart.llm.components import connected_components
 from salesmart.llm.words import mix, shingle_sets, slices, words_of
+from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
 
 SHINGLE_WORDS = 5
 #: Sets are linked when 100 * intersection >= PERCENT * union.
@@ -85,11 +86,10 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     ``centre_links`` then finds the other links from how each class differs from the centre.
     """
     members = classes.select("id", "n_shingles", F.explode("data").alias("signature"))
-    groups = (
-        members.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("centre"))
-        .filter(F.col("n") > 1)
-    )
-    grouped = Stager(classes.sparkSession, "signatures").stage(members.join(groups, "signature"), "grouped")
+    group = Window.partitionBy("signature")
+    counted = members.select(
+        "*", F.count("*").over(group).alias("n"), F.min("id").over(group).alias("centre"))
+    grouped = Stager(classes.sparkSession, "signatures").stage(counted.filter("n > 1"), "grouped")
     few = grouped.filter(F.col("n") <= SMALL_GROUP).select("signature", F.col("id").alias("a"),
                                                           F.col("n_shingles").alias("size"))
     others = few.select("signature", F.col("a").alias("b"), F.col("size").alias("other"))
@@ -113,7 +113,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Exact comparison of each pair: (a, b, linked, size, differs).
 
     ``differs`` lists, for pairs with a centre, the shingles that only one of the two has, unless they have
-    less than a quarter in common.
+    less than a fifth in common.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +207,13 @@ def near_copy_groups(df: DataFrame, key: str = "doc_id", text: str = "text") ->
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("data").alias("data")),
         "classes")
     pairs = stages.stage(candidate_pairs(classes), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = stages.stage(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
+    if fits_broadcast(wanted, BROADCAST_BYTES):
+        wanted = F.broadcast(wanted)
     sets = stages.stage(shingle_rows(documents.join(wanted, "id", "left_semi"), signed=False), "sets")
     compared = stages.stage(compare(pairs, sets), "compared")
-    changed = compared.filter("differs is not null").select(
+    apart = compared.filter("differs is not null and not linked").select("a").distinct()
+    changed = compared.filter("differs is not null").join(apart, "a", "left_semi").select(
         F.col("a").alias("centre"), F.col("b").alias("id"), "size", F.col("differs").alias("change"))
     centres = sets.join(changed.select(F.col("centre").alias("id")).distinct(), "id").select(
         F.col("id").alias("centre"), "id", F.col("n_shingles").alias("size"), F.array().cast("array<long>").alias("change"))
