@@ -16,7 +16,8 @@ from salesmart.config import Stager
 MIN_DOCUMENTS = 10
 FILTER_BITS = 1 << 27
 PROBES = 3
-CHUNK_BYTES = 1 << 16
+#: Tasks read ten thousand chunks at a time.
+CHUNK_BYTES = 1 << 12
 
 UPPER = {ord("A") + i: ord("a") + i for i in range(26)}
 EDGE_SPACE = " \t\n\v\f\r"
