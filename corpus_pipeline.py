@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import Stager
 from salesmart.llm import language, lines, near_copies, packing, templates
+from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,22 +27,30 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def few(keys: DataFrame) -> DataFrame:
+    """Stored keys, marked to be sent to every task if they are small enough; else texts are shuffled to them."""
+    return F.broadcast(keys) if fits_broadcast(keys, BROADCAST_BYTES) else keys
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group of near copies.
 
     Rows with equal ``doc_id`` and text are one document and stay once. ``doc_id`` should name one text only.
     """
+    keys = Stager(spark, "near-copy-keys")
     groups = near_copies.near_copy_groups(docs).filter(F.col("doc_id") != F.col("component_id"))
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_anti").unionByName(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return once.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = keys.stage(groups.select("doc_id").distinct(), "copies")
+    repeated = keys.stage(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    once = docs.join(few(repeated), "doc_id", "left_anti").unionByName(
+        docs.join(few(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.join(few(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     found = templates.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keys = Stager(spark, "benchmark-keys").stage(found.select("doc_id").distinct(), "found")
+    return docs.join(few(keys), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +71,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; the result is the packed token pieces."""
     stored = Stager(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    last = None
     for name, stage in STAGES:
         docs = stored.stage(stage(spark, docs, sf_dir), name)
+        if last:
+            stored.discard(last)
+        last = name
     return docs
