@@ -622,3 +622,29 @@ SELECT * EXCLUDE (dq_error_reason, is_valid) FROM versions
 WHERE dq_error_reason = 'DUPLICATE_ROW_ID'
   AND row_id IN (SELECT row_id FROM versions GROUP BY row_id HAVING count(*) = 1)
 """
+
+SUGGEST_PRODUCT_IDS_SQL = MODEL_CTES + """
+, unmatched AS (
+    SELECT product_id, count(*) AS line_count,
+           CAST(sum(price) AS DOUBLE) / nullif(CAST(sum(quantity * (1 - discount)) AS DOUBLE), 0) AS paid_unit_price
+    FROM orders_clean WHERE product_id NOT IN (SELECT product_id FROM products_dim) GROUP BY product_id
+), near AS (
+    SELECT u.product_id, p.* EXCLUDE (product_id), levenshtein(u.product_id, p.product_id) AS distance
+    FROM unmatched u JOIN (SELECT product_id AS candidate_id, * FROM products_dim) p ON levenshtein(u.product_id, p.product_id) <= 2
+)
+SELECT u.product_id, u.line_count, u.paid_unit_price, n.candidate_id, CAST(n.distance AS INTEGER) AS distance,
+       n.canonical_product_name, n.min_unit_price, n.max_unit_price
+FROM unmatched u LEFT JOIN (
+    SELECT * FROM near QUALIFY distance = min(distance) OVER (PARTITION BY product_id)) n ON n.product_id = u.product_id
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = MODEL_CTES + """
+, held AS (SELECT DISTINCT order_id, product_id FROM orders_clean),
+sizes AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id)
+SELECT a.product_id AS product_id_1, b.product_id AS product_id_2, count(*) AS order_count,
+       any_value(x.orders) AS orders_1, any_value(y.orders) AS orders_2,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held) / (CAST(any_value(x.orders) AS DOUBLE) * any_value(y.orders)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sizes x ON x.product_id = a.product_id JOIN sizes y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id HAVING count(*) >= 5
+"""

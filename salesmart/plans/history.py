@@ -45,6 +45,30 @@ def customer_dimension_history(customers_raw: DataFrame) -> DataFrame:
     )
 
 
+def profit_by_segment_at_order_date(clean: DataFrame, versions: DataFrame) -> DataFrame:
+    """Profit per order year and the segment that each line's customer had when ordering.
+
+    ``versions`` is the customer history. The version valid at the start of the order date (UTC) counts; the first one
+    counts for earlier lines too, so each line meets exactly one. Lines are summed per customer and day before
+    the join, so a customer with very many lines costs one row a day.
+    """
+    first = F.lag("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from")).isNull()
+    periods = versions.select(
+        "customer_id", "segment", F.when(~first, F.unix_micros("valid_from")).alias("start"), F.unix_micros("valid_to").alias("end"))
+    days = clean.groupBy("customer_id", "order_year", "order_date").agg(
+        F.count("*").alias("lines"), F.sum("profit").alias("profit"))
+    moment = F.unix_date("order_date").cast("long") * 86_400_000_000
+    days = days.withColumn("moment", moment)
+    valid = (
+        (days["customer_id"] == periods["customer_id"]) & (periods["start"].isNull() | (periods["start"] <= days["moment"]))
+        & (periods["end"].isNull() | (periods["end"] > days["moment"])))
+    placed = days.join(periods, valid, "left").select(
+        days["customer_id"], "order_year", F.coalesce("segment", F.lit("Unknown")).alias("segment"), "lines", "profit")
+    customers = placed.groupBy("order_year", "segment", "customer_id").agg(F.sum("lines").alias("lines"), F.sum("profit").alias("profit"))
+    return customers.groupBy("order_year", "segment").agg(
+        F.sum("lines").alias("line_count"), F.count("*").alias("customer_count"), F.sum("profit").cast(model.MONEY).alias("total_profit"))
+
+
 def profit_restatements(orders_raw: DataFrame) -> DataFrame:
     """How each order year's published profit moved with each month's loads.
 

@@ -18,7 +18,7 @@ from salesmart.functions import clean_person_name, clean_phone, clean_postal_cod
 from salesmart.functions import parse_day_first_date, trim_spaces
 from salesmart.operators import gates
 from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
-from salesmart.plans import history, model, profile, reports
+from salesmart.plans import catalogue, history, model, profile, reports
 from salesmart.sources.schemas import REQUIRED_BY_TABLE
 from salesmart.sources import files as source_files
 from salesmart.sources.tables import SourceFolder
@@ -291,6 +291,27 @@ def product_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_price_outliers(SourceFolder(spark, source_dir).products)
 
 
+def profit_by_segment_at_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.profit_by_segment_at_order_date(
+        SalesModel(spark, source_dir).clean, customer_dimension_history(spark, source_dir))
+
+
+# --------------------------------------------------------------- catalogue
+
+
+def suggest_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = SalesModel(spark, source_dir)
+    return catalogue.suggest_product_ids(m.clean, m.products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.products_bought_together(SalesModel(spark, source_dir).clean)
+
+
+def price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.stored_price_quantiles(spark, SalesModel(spark, source_dir).enriched)
+
+
 # ---------------------------------------------------------------- profiles
 
 

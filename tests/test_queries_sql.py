@@ -49,6 +49,8 @@ CASES = {
     "late_line_profit_by_load_month": (q.late_line_profit_by_load_month, sql.LATE_LINE_PROFIT_BY_LOAD_MONTH_SQL),
     "gate_composite_keys": (q.gate_composite_keys, sql.GATE_COMPOSITE_KEYS_SQL),
     "profit_restatements": (q.profit_restatements, sql.PROFIT_RESTATEMENTS_SQL),
+    "suggest_product_ids": (q.suggest_product_ids, sql.SUGGEST_PRODUCT_IDS_SQL),
+    "products_bought_together": (q.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "product_price_outliers": (q.product_price_outliers, sql.PRODUCT_PRICE_OUTLIERS_SQL),
 }
 ORDERED = {"profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year"}
