@@ -648,3 +648,22 @@ FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_
 JOIN sizes x ON x.product_id = a.product_id JOIN sizes y ON y.product_id = b.product_id
 GROUP BY a.product_id, b.product_id HAVING count(*) >= 5
 """
+
+PROFIT_BY_DAY_SQL = MODEL_CTES + """
+, sound AS (
+    SELECT row_id, order_date, profit, ingestion_timestamp AS loaded FROM checked
+    WHERE dq_error_reason IN ('', 'DUPLICATE_ROW_ID')
+), seen AS (
+    SELECT loaded, max(max(order_date)) OVER (ORDER BY loaded ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+    FROM sound GROUP BY loaded
+), marked AS (
+    SELECT sound.*, coalesce(order_date < latest - 31, false) AS late FROM sound JOIN seen USING (loaded)
+), counted AS (
+    SELECT * FROM marked WHERE late
+    UNION ALL
+    SELECT * FROM marked WHERE NOT late QUALIFY row_number() OVER (PARTITION BY row_id, order_date ORDER BY loaded, profit) = 1
+)
+SELECT order_date, count(*) FILTER (NOT late) AS line_count, coalesce(sum(profit) FILTER (NOT late), 0) AS total_profit,
+       count(*) FILTER (late) AS late_lines, coalesce(sum(profit) FILTER (late), 0) AS late_profit
+FROM counted GROUP BY order_date
+"""
