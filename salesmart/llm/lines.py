@@ -17,7 +17,7 @@ MIN_DOCUMENTS = 10
 FILTER_BITS = 1 << 27
 PROBES = 3
 #: Tasks read ten thousand chunks at a time.
-CHUNK_BYTES = 1 << 12
+CHUNK_BYTES = 1 << 11
 
 UPPER = {ord("A") + i: ord("a") + i for i in range(26)}
 EDGE_SPACE = " \t\n\v\f\r"
@@ -86,8 +86,8 @@ def repeated_line_filter(df: DataFrame, text: str, bits: int) -> bytes:
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for i, *pair in zip(*(column.to_pylist() for column in batch.columns)):
-                more = [np.frombuffer(data, np.uint8) for data in pair]
+            for i, *pair in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                more = [np.frombuffer(data.as_buffer(), np.uint8) for data in pair]
                 if i in parts:
                     merge(*parts[i], *more)
                 else:
