@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -36,13 +37,17 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         ranks, self.added = vocabulary
         pairs = (line.split() for line in ranks.splitlines() if line)
-        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.any_space, self.narrow_space, self.only_space = (
-            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
-            for pattern in (SPLIT_PATTERN, NARROW_PATTERN, r"\s+")
-        )
+        self.merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.any_space, self.narrow_space = map(self.encoding, (SPLIT_PATTERN, NARROW_PATTERN))
         self.whole = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
 
+    def encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.merges, special_tokens={})
+
+    @cached_property
+    def only_space(self) -> tiktoken.Encoding:
+        return self.encoding(r"\s+")
+
     def encode(self, text: str) -> list[int]:
         ids, at = [], 0
         for found in self.whole.finditer(text):
