@@ -667,3 +667,62 @@ SELECT order_date, count(*) FILTER (NOT late) AS line_count, coalesce(sum(profit
        count(*) FILTER (late) AS late_lines, coalesce(sum(profit) FILTER (late), 0) AS late_profit
 FROM counted GROUP BY order_date
 """
+
+PROFIT_BY_YEAR_CURRENCY_SQL = MODEL_CTES + """
+, billed AS (
+    SELECT trim(order_id, ' ') AS order_id, upper(trim(currency, ' ')) AS currency FROM order_currencies_raw
+    WHERE trim(currency, ' ') <> ''
+    QUALIFY row_number() OVER (PARTITION BY trim(order_id, ' ') ORDER BY ingestion_timestamp DESC, upper(trim(currency, ' '))) = 1
+), rates AS (
+    SELECT upper(trim(currency, ' ')) AS currency, rate_date, units_per_usd AS rate FROM exchange_rates_raw
+    WHERE units_per_usd > 0 AND trim(currency, ' ') <> ''
+    QUALIFY row_number() OVER (PARTITION BY upper(trim(currency, ' ')), rate_date ORDER BY ingestion_timestamp DESC, units_per_usd) = 1
+), lines AS (
+    SELECT o.order_year, o.order_date, o.profit, coalesce(b.currency, 'Unknown') AS currency
+    FROM orders_clean o LEFT JOIN billed b ON b.order_id = o.order_id
+), converted AS (
+    SELECT l.*, round(l.profit * CASE WHEN l.currency = 'USD' THEN CAST(1 AS DECIMAL(18,6)) ELSE r.rate END, 2) AS amount
+    FROM lines l ASOF LEFT JOIN rates r ON r.currency = l.currency AND r.rate_date <= l.order_date
+)
+SELECT order_year, currency, count(*) AS line_count, CAST(sum(profit) AS DECIMAL(18,2)) AS total_profit,
+       count(amount) AS converted_lines, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS converted_profit
+FROM converted GROUP BY order_year, currency
+"""
+
+REPAIRED_LINES_SQL = MODEL_CTES + """
+, asking AS (
+    SELECT *, string_split(dq_error_reason, '|') AS codes FROM checked WHERE dq_error_reason <> ''
+), shared AS (
+    SELECT order_id, CASE WHEN count(DISTINCT order_date) = 1 THEN min(order_date) END AS order_date,
+           CASE WHEN count(DISTINCT ship_date) = 1 THEN min(ship_date) END AS ship_date,
+           CASE WHEN count(DISTINCT ship_mode) = 1 THEN min(ship_mode) END AS ship_mode,
+           CASE WHEN count(DISTINCT customer_id) = 1 THEN min(customer_id) END AS customer_id
+    FROM orders_clean GROUP BY order_id
+), filled AS (
+    SELECT a.row_id, a.order_id,
+           CASE WHEN 'INVALID_ORDER_DATE' IN codes THEN s.order_date ELSE a.order_date END AS order_date,
+           CASE WHEN 'INVALID_SHIP_DATE' IN codes THEN s.ship_date ELSE a.ship_date END AS ship_date,
+           CASE WHEN 'MISSING_SHIP_MODE' IN codes THEN s.ship_mode ELSE a.ship_mode END AS ship_mode,
+           CASE WHEN 'MISSING_CUSTOMER_ID' IN codes THEN s.customer_id ELSE a.customer_id END AS customer_id,
+           a.product_id, a.quantity, a.price, a.discount, a.profit,
+           concat_ws(', ', CASE WHEN 'INVALID_ORDER_DATE' IN codes THEN 'order_date' END,
+               CASE WHEN 'INVALID_SHIP_DATE' IN codes THEN 'ship_date' END,
+               CASE WHEN 'MISSING_SHIP_MODE' IN codes THEN 'ship_mode' END,
+               CASE WHEN 'MISSING_CUSTOMER_ID' IN codes THEN 'customer_id' END) AS repaired_columns
+    FROM asking a JOIN shared s ON s.order_id = a.order_id
+    WHERE list_has_all(['INVALID_ORDER_DATE', 'INVALID_SHIP_DATE', 'MISSING_SHIP_MODE', 'MISSING_CUSTOMER_ID'], codes)
+)
+SELECT * EXCLUDE (repaired_columns), CAST(year(order_date) AS INTEGER) AS order_year, repaired_columns
+FROM filled
+WHERE order_date <= ship_date AND ship_mode IS NOT NULL AND customer_id IS NOT NULL
+"""
+
+# Lines that enter or leave the clean lines when the largest load is withdrawn.
+WITHDRAWN_LINES_SQL = f"""
+WITH before AS ({ORDERS_CLEAN_SQL}),
+after AS ({ORDERS_CLEAN_SQL.replace("FROM orders_raw", """FROM (SELECT * FROM orders_raw WHERE pipeline_run_id <> (
+    SELECT pipeline_run_id FROM orders_raw GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1))""")})
+SELECT row_id, 'WITHDRAWN' AS change, order_year, profit FROM before WHERE row_id NOT IN (SELECT row_id FROM after)
+UNION ALL
+SELECT row_id, 'RESTORED', order_year, profit FROM after WHERE row_id NOT IN (SELECT row_id FROM before)
+"""

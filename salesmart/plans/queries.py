@@ -18,7 +18,7 @@ from salesmart.functions import clean_person_name, clean_phone, clean_postal_cod
 from salesmart.functions import parse_day_first_date, trim_spaces
 from salesmart.operators import gates
 from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
-from salesmart.plans import catalogue, history, model, profile, reports
+from salesmart.plans import catalogue, currencies, history, losses, model, profile, reports
 from salesmart.sources.schemas import REQUIRED_BY_TABLE
 from salesmart.sources import files as source_files
 from salesmart.sources.tables import SourceFolder
@@ -312,6 +312,16 @@ def price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFra
     return catalogue.stored_price_quantiles(spark, SalesModel(spark, source_dir).enriched)
 
 
+def profit_by_year_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = SalesModel(spark, source_dir)
+    return currencies.profit_by_year_currency(
+        spark, m.clean, m.src.table("order_currencies_raw"), m.src.table("exchange_rates_raw"))
+
+
+def predict_loss_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return losses.predict_loss_lines(spark, SalesModel(spark, source_dir).enriched)
+
+
 # ---------------------------------------------------------------- profiles
 
 

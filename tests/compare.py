@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "customers_raw", "products_raw", "orders_raw",
+    "customers_raw", "products_raw", "orders_raw", "order_currencies_raw", "exchange_rates_raw",
     "customer_workbooks", "product_csv_files", "order_json_files",
 )
 

@@ -51,6 +51,7 @@ CASES = {
     "profit_restatements": (q.profit_restatements, sql.PROFIT_RESTATEMENTS_SQL),
     "suggest_product_ids": (q.suggest_product_ids, sql.SUGGEST_PRODUCT_IDS_SQL),
     "products_bought_together": (q.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "profit_by_year_currency": (q.profit_by_year_currency, sql.PROFIT_BY_YEAR_CURRENCY_SQL),
     "product_price_outliers": (q.product_price_outliers, sql.PRODUCT_PRICE_OUTLIERS_SQL),
 }
 ORDERED = {"profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year"}
