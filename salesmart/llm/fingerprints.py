@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GRAM_WORDS = 2
+#: Where no spaces part the words, each character counts as one, and a run has more of them.
+GRAM_CHARACTERS = 4
 CLASS_BITS = 6
 #: A packed value holds 32 bits of hash above 31 bits of word position.
 HASH_BITS, POSITION_BITS = 32, 31
-WORD_BREAK = r"\s+|(?<=\p{IsIdeographic})"
+UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+WORD_BREAK = rf"\s+|(?<=[{UNSPACED}])"
+#: All characters of the unspaced scripts lie from here on.
+FIRST_UNSPACED = 0x0E00
 MOST_RANGES = 4096
 ROWS_PER_RANGE = 50_000
 
@@ -93,16 +98,20 @@ def tuples(least: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """Order MinHash of a whole text, as an array of at most ``2 ** CLASS_BITS`` longs.
 
-    Each run of ``GRAM_WORDS`` words is hashed with its occurrence number, and the hash also deals it to a
+    Each run of ``GRAM_WORDS`` words, or ``GRAM_CHARACTERS`` characters in scripts without spaces, is hashed with its occurrence number, and the hash also deals it to a
     class. The two smallest of a class, taken in the order they have in the text, are hashed to one value.
     So the array changes with what is replaced and with what is moved. A null text counts as empty; the
     empty text has a fingerprint of its own. Equal texts have equal fingerprints.
     """
     words = F.split(F.coalesce(text, F.lit("")), WORD_BREAK)
 
+    def gram(words: Column, word: Column, i: Column) -> Column:
+        alone = (F.length(word) == 1) & (F.ascii(word) >= FIRST_UNSPACED)
+        following = [F.get(words, i + j) for j in range(1, GRAM_CHARACTERS)]
+        return hash_part(word, *following[:GRAM_WORDS - 1], *(F.when(alone, x) for x in following[GRAM_WORDS - 1:]))
+
     def grams(words: Column) -> Column:
-        return F.sort_array(F.transform(words, lambda word, i: pack(
-            hash_part(word, *(F.get(words, i + j) for j in range(1, GRAM_WORDS))), i)))
+        return F.sort_array(F.transform(words, lambda word, i: pack(gram(words, word, i), i)))
 
     return let(words, lambda w: let(grams(w), lambda g: let(least_grams(g), tuples)))
 

@@ -1,6 +1,10 @@
+import hashlib
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm.fingerprints import fingerprint, likeness, with_next_key
+from salesmart.llm.fingerprints import edited_fingerprints, fingerprint, likeness, with_next_key
 from tests.llm.texts import frame, prose
 
 
@@ -23,6 +27,34 @@ def test_likeness_follows_edits_and_order(spark):
     assert all(0 < len(row.a) <= 64 for row in out.values())
 
 
+@pytest.mark.parametrize("first, letters", [(0x0E01, 46), (0x3041, 80), (0x30A1, 80), (0x4E00, 900), (0x1780, 34)])
+def test_scripts_without_spaces(spark, first, letters):
+    """Texts are random characters of one script."""
+    draw = random.Random(first)
+    text, other, patch = ("".join(chr(first + draw.randrange(letters)) for _ in range(size)) for size in (2000, 2000, 100))
+    near = frame(spark, [(1, text, text[:900] + patch + text[1000:]), (2, text, other)], "doc_id long, a string, b string").select(
+        "doc_id", likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()
+    near = dict(map(tuple, near))
+    assert near[1] > 0.8 and near[2] < 0.3
+
+
+def test_edited_texts_and_their_columns(spark, tmp_path):
+    """The text, its length and its hash, restated in Python; equal texts keep equal fingerprints."""
+    texts = {3: "one two three four five six", 5: None, 8: "é文x", 13: prose(4, 90), 21: prose(4, 90), 34: "ab"}
+    frame(spark, list(texts.items())).write.parquet(str(tmp_path / "documents.parquet"))
+    out = {row.doc_id: row for row in edited_fingerprints(spark, str(tmp_path)).collect()}
+    keys = list(texts)
+    assert sorted(out) == keys
+    for key, following in zip(keys, [*keys[1:], keys[0]]):
+        text, head = texts[key] or "", texts[following] or ""
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + head[:cut]
+        assert out[key].n_chars == len(text)
+        assert out[key].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert 0 <= out[key].near_edited <= 1 and (out[key].near_edited == 1 or edited != text)
+    assert out[13].fingerprint == out[21].fingerprint and out[13].near_next == 1
+
+
 def test_every_key_finds_its_successor(spark, monkeypatch):
     monkeypatch.setattr("salesmart.llm.fingerprints.ROWS_PER_RANGE", 7)
     keys = sorted({(i * i * 37) % 1009 - 300 for i in range(90)})
