@@ -56,15 +56,21 @@ def near_strings(left: DataFrame, right: DataFrame, text: str, within: Sequence[
     columns are compared, and every such pair is found. Two strings that close leave the same text after
     at most two deletions each. For long strings that would be too many texts: they are cut in three parts, of
     which two errors leave one intact.
+
+    A string has over a hundred keys, so both sides are dealt over all tasks before their keys are formed, keys are
+    hashed, and neither side is ever broadcast, however small the strings themselves look.
     """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     value, length = F.col(text), F.length(text)
     short, long = length <= SHORT + ERRORS, length > SHORT
     none = F.array().cast("array<string>")
 
     def keyed(df: DataFrame, name: str, parts: list[Column]) -> DataFrame:
         keys = F.concat(F.when(short, _short_keys(value)).otherwise(none), F.when(long, F.array_distinct(F.array(*parts))).otherwise(none))
-        return df.select(*within, value.alias(name), F.explode(keys).alias("_key"))
+        dealt = df.select(*within, text).repartition(tasks, *within, text)
+        return dealt.select(*within, value.alias(name), F.explode(F.transform(keys, lambda key: F.xxhash64(key))).alias("_key"))
 
-    pairs = keyed(left, "left", _possible_parts(value)).join(keyed(right, "right", _parts(value)), [*within, "_key"])
+    pairs = keyed(left, "left", _possible_parts(value)).join(
+        keyed(right, "right", _parts(value)).hint("merge"), [*within, "_key"])
     distance = F.levenshtein("left", "right", ERRORS)
     return pairs.select(*within, "left", "right").distinct().withColumn("distance", distance).filter("distance >= 0")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.config import scratch_path
+from salesmart.config import Stager, scratch_path
 from salesmart.operators.similar import near_strings
 
 #: Size parameter of the stored price summaries; their rank error stays below 0.5%.
@@ -23,8 +23,10 @@ def suggest_product_ids(clean: DataFrame, products: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"), F.sum("price").alias("paid"),
         F.sum(F.col("quantity") * (1 - F.col("discount"))).alias("units"))
     paid = F.when(F.col("units") != 0, F.col("paid").cast("double") / F.col("units").cast("double"))
-    unmatched = per_id.join(products.select("product_id"), "product_id", "left_anti").select(
-        "product_id", "line_count", paid.alias("paid_unit_price"))
+    stages = Stager(clean.sparkSession, "suggestions")
+    products = stages.stage(products, "products")
+    unmatched = stages.stage(per_id.join(products.select("product_id"), "product_id", "left_anti").select(
+        "product_id", "line_count", paid.alias("paid_unit_price")), "unmatched")
     near = near_strings(unmatched, products, "product_id")
     least = near.withColumn("least", F.min("distance").over(Window.partitionBy("left"))).filter("distance = least")
     candidates = least.select(F.col("left").alias("product_id"), F.col("right").alias("candidate_id"), "distance").join(

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+from salesmart.operators.similar import near_strings
 from salesmart.plans.queries import SalesModel
 from salesmart.plans import reports
 
@@ -67,3 +68,10 @@ def test_only_sums_reach_the_lookups(spark, sf_small):
     summed = text.rindex("HashAggregate(keys=[order_year")
     assert text.rindex("SortMergeJoin [customer_id") < summed
     assert text.rindex("SortMergeJoin [product_id") < summed
+
+
+def test_keys_of_near_strings_are_never_broadcast(spark):
+    """Two short lists look small enough to broadcast, but each string has over a hundred keys."""
+    words = spark.createDataFrame([("KIT-CO-10000001",), ("KIT-CO-10000012",)], "word string")
+    text = plan_text(near_strings(words, words, "word"))
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
