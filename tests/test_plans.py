@@ -75,3 +75,10 @@ def test_keys_of_near_strings_are_never_broadcast(spark):
     words = spark.createDataFrame([("KIT-CO-10000001",), ("KIT-CO-10000012",)], "word string")
     text = plan_text(near_strings(words, words, "word"))
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_keys_of_names_under_one_contact_are_never_broadcast(spark):
+    """Accounts invented for the test."""
+    names = spark.createDataFrame([("phone:1", "jo brandt"), ("phone:1", "jo brand")], "contact string, name string")
+    text = plan_text(near_strings(names, names, "name", ["contact"]))
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
