@@ -5,7 +5,9 @@ import json
 
 import pytest
 
+from salesmart.config import scratch_path
 from salesmart.operators.gates import GateError
+from salesmart.operators.versioned import VERSION
 from salesmart.plans import jobs
 from salesmart.sources.tables import SourceFolder, create_namespace, overwrite_table, qualified
 from salesmart.streaming.orders import read_appended, start_order_file_ingest
@@ -76,3 +78,12 @@ def test_each_file_streams_once_across_restarts(spark, tmp_path):
     rows = read_appended(spark, raw).collect()
     assert sorted((row.source_file, row.row_id) for row in rows) == sorted(
         (f"{i}.json", n) for i in range(1, 7) for n in (i, 10 * i))
+
+
+def test_small_order_files_share_a_batch(spark, tmp_path):
+    for i in range(5):
+        (tmp_path / f"{i}.json").write_text(json.dumps([{"Row ID": i}]))
+    target = scratch_path(spark, "small-files")
+    start_order_file_ingest(spark, str(tmp_path), target, scratch_path(spark, "small-files-checkpoint"), "run").awaitTermination()
+    rows = spark.read.parquet(target).select("row_id", VERSION).collect()
+    assert sorted(r.row_id for r in rows) == [0, 1, 2, 3, 4] and len({r[VERSION] for r in rows}) == 1
