@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import Stager
 from salesmart.llm import language, lines, near_copies, packing, templates
-from salesmart.operators.lookup import BROADCAST_BYTES, fits_broadcast
+from salesmart.operators.lookup import few
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,11 +27,6 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def few(keys: DataFrame) -> DataFrame:
-    """Stored keys, marked to be sent to every task if they are small enough; else texts are shuffled to them."""
-    return F.broadcast(keys) if fits_broadcast(keys, BROADCAST_BYTES) else keys
-
-
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group of near copies.
 

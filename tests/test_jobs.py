@@ -139,6 +139,8 @@ def test_order_ledger_equals_full_rebuild_after_each_load(spark):
         assert _same(ledger.order_enriched(v), enriched)
         assert _same(ledger.profit_aggregate(v), model.profit_aggregate(enriched))
         ledger.reconcile(v)
+    # Each load keeps the enriched lines that it withdrew, so no later check reads all earlier lines for them.
+    assert [[r.row_id for r in ledger.withdrawn.at(v).collect()] for v in range(3)] == [[], [2], [5]]
     # Replaying the last load leaves the state unchanged.
     ledger.apply(loads[-1], 2)
     assert _same(ledger.orders_clean(2), model.orders_clean(model.checked_orders(so_far)))
