@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.dedupe import best_record
 from salesmart.operators.gates import GateError
 from salesmart.plans import model, reports
 from tests import rows
@@ -162,3 +163,9 @@ def test_missing_columns_fail(spark):
     raw = rows.customers(spark).drop("customer_name", "country")
     with pytest.raises(GateError, match="Missing required columns: country, customer_name"):
         model.customer_dimension(raw)
+
+
+def test_stored_counts_are_summed_with_the_best_record(spark):
+    df = spark.createDataFrame([("a", 2, 5), ("a", 1, 3), (None, 1, 1)], "key string, score int, n long")
+    out = best_record(df, "key", [F.col("score")], count_column="n")
+    assert {(r.key, r.score, r.n) for r in out.collect()} == {("a", 1, 8), (None, 1, 1)}
