@@ -180,3 +180,14 @@ def test_order_stream_survives_restart(spark):
     everything = loads[0].unionByName(loads[1]).unionByName(loads[2])
     v = last_batch(ledger)
     assert _same(ledger.checked_orders(v), model.checked_orders(everything))
+
+
+def test_order_ledger_knows_the_load_of_each_reused_key(spark):
+    loads = _loads(spark)
+    ledger = OrderLedger(spark, scratch_path(spark, "ledger-test"), model.customer_dimension(rows.customers(spark)),
+                         model.product_dimension(rows.products(spark)), CLOCK)
+    for v, load in enumerate(loads):
+        ledger.apply(load, v)
+    turned = ledger.repeats.at(2).where("_before = 1").select("row_id", "_seen_at")
+    # Key 2 was used twice before, key 5 once; only the load of that one line has to be read again.
+    assert [tuple(r) for r in turned.collect()] == [(5, 0)]
