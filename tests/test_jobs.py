@@ -191,3 +191,14 @@ def test_order_ledger_knows_the_load_of_each_reused_key(spark):
     turned = ledger.repeats.at(2).where("_before = 1").select("row_id", "_seen_at")
     # Key 2 was used twice before, key 5 once; only the load of that one line has to be read again.
     assert [tuple(r) for r in turned.collect()] == [(5, 0)]
+
+
+def test_product_store_reads_earlier_values_once_a_load(spark, monkeypatch):
+    store, reads = ProductDimensionStore(spark, scratch_path(spark, "prod-test")), []
+    upto = store.variants.upto
+    monkeypatch.setattr(store.variants, "upto", lambda version: reads.append(version) or upto(version))
+    loads = [rows.products(spark, {"product_name": name}) for name in ("Desk", "Desk", "Table")]
+    for v, load in enumerate(loads):
+        store.merge(load, v)
+    assert reads == [0, 1]
+    assert _same(store.current(2), model.product_dimension(loads[0].unionByName(loads[1]).unionByName(loads[2])))
