@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.config import Stager
 
+#: More links than this are merged, not broadcast: in memory they take many times the file size that the planner sees.
+BROADCAST_LINKS = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): for each id of the edges (a, b), the smallest id that edges lead to.
@@ -28,12 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before, done = state, done + 1
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        if state[0] > BROADCAST_LINKS:
+            least = least.hint("merge")
         large = (
             both.filter(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .filter(F.col("a") != F.col("b")).distinct()
         )
         large = stages.stage(large, f"large-{done}")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        beside = least.hint("merge") if state[0] > BROADCAST_LINKS else least
+        small = large.join(beside, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stages.stage(
             small.union(least.select("a", "m")).filter(F.col("a") != F.col("b")).distinct(), f"links-{done}")

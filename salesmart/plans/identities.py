@@ -19,6 +19,9 @@ def match_customer_identities(accounts: DataFrame) -> DataFrame:
 
     Accounts with one contact and one name are linked to the first of them, so a contact that very many
     accounts share costs a row each. Only different names under one contact are compared.
+
+    Stored accounts take many times their file size in memory, which the planner does not see. Joins are therefore
+    merged, so that no list of accounts passes through the driver.
     """
     stages = Stager(accounts.sparkSession, "identities")
     ids = accounts.filter("customer_id is not null")
@@ -28,16 +31,17 @@ def match_customer_identities(accounts: DataFrame) -> DataFrame:
     reached = ids.filter("customer_name != 'Unknown'").select(
         "customer_id", F.lower("customer_name").alias("name"), F.explode(F.array_compact(contacts)).alias("contact"))
     named = stages.stage(reached.groupBy("contact", "name").agg(F.min("customer_id").alias("first")), "named")
-    same = reached.join(named, ["contact", "name"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
+    same = reached.join(named.hint("merge"), ["contact", "name"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
     several = named.groupBy("contact").count().filter("count > 1").select("contact")
-    names = stages.stage(named.join(several, "contact"), "several")
+    names = stages.stage(named.join(several.hint("merge"), "contact"), "several")
     near = near_strings(names, names, "name", ["contact"]).filter("left < right")
     first = names.select("contact", F.col("name").alias("left"), F.col("first").alias("a"))
     other = names.select("contact", F.col("name").alias("right"), F.col("first").alias("b"))
-    links = same.union(near.join(first, ["contact", "left"]).join(other, ["contact", "right"]).select("a", "b"))
+    links = same.union(near.join(first.hint("merge"), ["contact", "left"]).join(other.hint("merge"), ["contact", "right"]).select("a", "b"))
     found = connected_components(links)
     identified = stages.stage(
-        ids.select("customer_id").join(found.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+        ids.select("customer_id").join(found.withColumnRenamed("id", "customer_id").hint("merge"), "customer_id", "left")
         .select("customer_id", F.coalesce("component", "customer_id").alias("identity_id")), "identified")
-    return identified.join(identified.groupBy("identity_id").agg(F.count("*").alias("account_count")), "identity_id").select(
+    sizes = identified.groupBy("identity_id").agg(F.count("*").alias("account_count"))
+    return identified.join(sizes.hint("merge"), "identity_id").select(
         "customer_id", "identity_id", "account_count")

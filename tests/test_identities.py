@@ -56,3 +56,12 @@ def test_identities_match_all_pairs(spark):
         rows, "customer_id string, customer_name string, phone string, email string, email_quality_flag string")).collect()
     assert {r.customer_id: (r.identity_id, r.account_count) for r in out} == {key: (group[key], sizes[key]) for key in group}
     assert len(out) == len(group)
+
+
+def test_accounts_are_never_broadcast(spark):
+    """Accounts invented for the test."""
+    rows = [("C1", "Kaja Moreau", "1", None, "INVALID"), ("C2", "Kaja Morea", "1", None, "INVALID"), ("C3", "Jo", "2", None, "INVALID")]
+    out = match_customer_identities(spark.createDataFrame(
+        rows, "customer_id string, customer_name string, phone string, email string, email_quality_flag string"))
+    assert {r.customer_id: r.identity_id for r in out.collect()} == {"C1": "C1", "C2": "C1", "C3": "C3"}
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
