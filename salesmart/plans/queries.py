@@ -29,10 +29,16 @@ DEFAULT_CLOCK = dt.datetime(2018, 1, 1, 0, 0, 0)
 
 class SalesModel:
     """The sales tables of one source folder, built lazily but for the repeated
-    order-line keys, which are stored when ``checked`` is first used."""
+    order-line keys and the looked-up columns of the dimensions, which are stored when first used.
 
-    def __init__(self, spark: SparkSession, source_dir: str, clock: dt.datetime = DEFAULT_CLOCK):
+    Spark splits the lines of a customer with a large share of all lines over tasks only if the join's other side
+    is a plain scan, not the aggregate that builds the dimension."""
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, clock: dt.datetime = DEFAULT_CLOCK, broadcast_bytes: int = BROADCAST_BYTES
+    ):
         self.spark = spark
+        self.broadcast_bytes = broadcast_bytes
         self.src = SourceFolder(spark, source_dir)
         self.clock = clock
 
@@ -44,6 +50,14 @@ class SalesModel:
     def products(self) -> DataFrame:
         return model.product_dimension(self.src.products)
 
+    @cached_property
+    def customer_names(self) -> DataFrame:
+        return Stager(self.spark, "lookup").stage(self.customers.select(*model.CUSTOMER_LOOKUP), "customers")
+
+    @cached_property
+    def product_categories(self) -> DataFrame:
+        return Stager(self.spark, "lookup").stage(self.products.select(*model.PRODUCT_LOOKUP), "products")
+
     @cached_property
     def checked(self) -> DataFrame:
         return model.checked_orders(self.src.orders, stager=Stager(self.spark, "repeated"))
@@ -58,11 +72,14 @@ class SalesModel:
 
     @property
     def enriched(self) -> DataFrame:
-        return model.enriched_orders(self.clean, self.customers, self.products)
+        names, categories = self.customer_names, self.product_categories
+        return model.enriched_orders(
+            self.clean, names, categories, fits_broadcast(names, self.broadcast_bytes),
+            fits_broadcast(categories, self.broadcast_bytes))
 
     @property
     def aggregate(self) -> DataFrame:
-        return model.profit_aggregate_from_lines(self.clean, self.customers, self.products)
+        return model.profit_aggregate_from_lines(self.clean, self.customer_names, self.product_categories)
 
 
 # ------------------------------------------------------- column-level steps
@@ -185,13 +202,13 @@ def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     m = SalesModel(spark, source_dir)
-    out = model.lookup_customers(m.clean, m.customers)
+    out = model.lookup_customers(m.clean, m.customer_names)
     return out.select("row_id", "customer_id", "customer_name", "customer_country", "customer_lookup_status")
 
 
 def lookup_product(spark: SparkSession, source_dir: str) -> DataFrame:
     m = SalesModel(spark, source_dir)
-    out = model.lookup_products(m.clean, m.products)
+    out = model.lookup_products(m.clean, m.product_categories)
     return out.select("row_id", "product_id", "product_category", "product_sub_category", "product_lookup_status")
 
 

@@ -2,9 +2,12 @@
 
 from contextlib import contextmanager
 
+import pytest
+
 from salesmart.operators.similar import near_strings
 from salesmart.plans.queries import SalesModel
 from salesmart.plans import reports
+from tests import rows
 
 
 def plan_text(df) -> str:
@@ -41,9 +44,7 @@ def test_top_k_limits_before_the_shuffle(spark, sf_small):
 
 
 @contextmanager
-def static_plans(spark, broadcast_bytes):
-    """Plans as first made, with joins broadcast up to this size."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)}
+def configured(spark, settings):
     before = {k: spark.conf.get(k) for k in settings}
     try:
         for k, v in settings.items():
@@ -54,6 +55,12 @@ def static_plans(spark, broadcast_bytes):
             spark.conf.set(k, v)
 
 
+def static_plans(spark, broadcast_bytes):
+    """Plans as first made, with joins broadcast up to this size."""
+    return configured(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)})
+
+
 def test_stored_repeated_keys_leave_the_order_lines_in_place(spark, sf_small):
     """The threshold lies between the size of the repeated keys and that of all keys."""
     with static_plans(spark, 20000):
@@ -82,3 +89,31 @@ def test_keys_of_names_under_one_contact_are_never_broadcast(spark):
     names = spark.createDataFrame([("phone:1", "jo brandt"), ("phone:1", "jo brand")], "contact string, name string")
     text = plan_text(near_strings(names, names, "name", ["contact"]))
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+@pytest.fixture(scope="module")
+def one_large_customer(spark, tmp_path_factory):
+    """Extracts made up for the test: one customer has 4000 of 4400 lines, each of another product."""
+    folder = str(tmp_path_factory.mktemp("large-customer"))
+    ids = [f"KM-{i:09}" for i in range(400)]
+    lines = [{"row_id": i, "customer_id": ids[max(0, i - 4000)], "product_id": f"OFF-PA-{i:08}"} for i in range(4400)]
+    rows.orders(spark, *lines).repartition(4).write.parquet(f"{folder}/orders_raw.parquet")
+    rows.customers(spark, *[{"customer_id": i} for i in ids]).write.parquet(f"{folder}/customers_raw.parquet")
+    rows.products(spark).write.parquet(f"{folder}/products_raw.parquet")
+    return folder
+
+
+#: Small tables are joined and split as large ones are.
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("table", ["enriched", "aggregate"])
+def test_lines_of_a_large_customer_are_split_over_tasks(spark, one_large_customer, table):
+    with configured(spark, SPLIT_EARLY):
+        df = getattr(SalesModel(spark, one_large_customer, broadcast_bytes=0), table)
+        df.collect()
+        assert "skew=true" in plan_text(df)
