@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from salesmart.operators.similar import near_strings
+from salesmart.plans import jobs
 from salesmart.plans.queries import SalesModel
 from salesmart.plans import reports
 from tests import rows
@@ -117,3 +118,11 @@ def test_lines_of_a_large_customer_are_split_over_tasks(spark, one_large_custome
         df = getattr(SalesModel(spark, one_large_customer, broadcast_bytes=0), table)
         df.collect()
         assert "skew=true" in plan_text(df)
+
+
+def test_comparing_tables_shuffles_each_row_once(spark):
+    a, b = (spark.createDataFrame(r, "k int, v string") for r in ([(1, "x"), (1, "x"), (2, None)], [(1, "x"), (2, None), (2, None)]))
+    with static_plans(spark, -1):
+        assert plan_text(jobs.unequal_rows(a, b)).count("Exchange") == 1
+    assert sorted(map(tuple, jobs.unequal_rows(a, b).collect())) == [(1, "x"), (2, None)]
+    assert jobs.same_rows(a, a) and not jobs.same_rows(a, b)
