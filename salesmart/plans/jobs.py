@@ -349,8 +349,12 @@ def read_by_year(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def partitioned_enriched_write(spark: SparkSession, source_dir: str) -> DataFrame:
     c, p, o = _raw(spark, source_dir)
     stager = Stager(spark, "by-year")
-    clean = model.orders_clean(model.checked_orders(o))
-    enriched = model.enriched_orders(clean, model.customer_dimension(c), model.product_dimension(p))
+    clean = model.orders_clean(model.checked_orders(o, stager=stager))
+    # Stored first: Spark splits a customer's many lines over tasks only if the join's other side is a plain scan.
+    customers = stager.stage(model.customer_dimension(c).select(*model.CUSTOMER_LOOKUP), "customers")
+    products = stager.stage(model.product_dimension(p).select(*model.PRODUCT_LOOKUP), "products")
+    enriched = model.enriched_orders(
+        clean, customers, products, fits_broadcast(customers, BROADCAST_BYTES), fits_broadcast(products, BROADCAST_BYTES))
     path = f"{stager.root}/order_enriched"
     write_by_year(enriched, path)
     back = read_by_year(spark, path, enriched.schema)
