@@ -62,7 +62,7 @@ def convert_lines(lines: DataFrame, billing: DataFrame, rates: DataFrame) -> Dat
 
 
 def profit_by_year_currency(spark: SparkSession, clean: DataFrame, billing: DataFrame, rates: DataFrame) -> DataFrame:
-    """Lines and profit per order year and currency, all in US dollars and those with a rate converted.
+    """Lines and profit per order year and currency, in this order, all in US dollars and those with a rate converted.
 
     Raises ``GateError`` if the profit in US dollars differs from that of the ``clean`` order lines.
     """
@@ -75,4 +75,4 @@ def profit_by_year_currency(spark: SparkSession, clean: DataFrame, billing: Data
     )
     stored = Stager(spark, "currencies").stage(report, "report")
     gates.enforce(gates.total_gate(clean, stored))
-    return stored
+    return stored.orderBy("order_year", "currency")

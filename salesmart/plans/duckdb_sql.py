@@ -686,7 +686,7 @@ PROFIT_BY_YEAR_CURRENCY_SQL = MODEL_CTES + """
 )
 SELECT order_year, currency, count(*) AS line_count, CAST(sum(profit) AS DECIMAL(18,2)) AS total_profit,
        count(amount) AS converted_lines, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS converted_profit
-FROM converted GROUP BY order_year, currency
+FROM converted GROUP BY order_year, currency ORDER BY order_year, currency
 """
 
 REPAIRED_LINES_SQL = MODEL_CTES + """
