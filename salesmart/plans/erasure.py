@@ -66,7 +66,7 @@ def erase_customers(
         before, after = _counts({n: (raw | old)[n] for n in TABLES}, asked), _counts({n: (new_raw | built)[n] for n in TABLES}, asked)
         check_erasure(before, after)
         profits = [reports.profit_by_year_category(tables["profit_aggregate"]) for tables in (old, built)]
-        if not jobs.same_rows(*profits):
+        if not jobs.unequal_rows(*profits).isEmpty():
             raise gates.GateError("Erasure would change profit per year and category")
         jobs.publish(spark, new_raw, raw_namespace)
         jobs.publish(spark, built, namespace)

@@ -126,3 +126,15 @@ def test_comparing_tables_shuffles_each_row_once(spark):
         assert plan_text(jobs.unequal_rows(a, b)).count("Exchange") == 1
     assert sorted(map(tuple, jobs.unequal_rows(a, b).collect())) == [(1, "x"), (2, None)]
     assert jobs.same_rows(a, a) and not jobs.same_rows(a, b)
+
+
+def test_fingerprints_tell_tables_apart(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string")
+
+    one = table(("x", None), ("x", None), (None, "y"))
+    assert jobs.same_rows(one, table((None, "y"), ("x", None), ("x", None)))
+    for other in (table(("x", None), (None, "y"), (None, "y")), table((None, "x"), (None, "x"), (None, "y")),
+                  table(("x", None), (None, "y")), one.withColumnRenamed("b", "c")):
+        assert not jobs.same_rows(one, other)
+    assert jobs.same_rows(one.limit(0), one.limit(0)) and not jobs.same_rows(one, one.limit(0))
