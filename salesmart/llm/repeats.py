@@ -30,6 +30,7 @@ from salesmart.llm.words import BYTE_CODES, Slice, mix, prefix_hash, slices, spa
 RUN = 50
 BLOCK_BYTES = 4 << 20
 HOT_SEGMENTS = 5000
+HASH_TABLE_BITS = 22
 #: Half of a 64-bit value holds the position, the other half the hash.
 POSITION_BITS = np.uint64(32)
 
@@ -122,11 +123,29 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that some keys belong to, and the places of these keys, in their order."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    first = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    return places_of((keys % np.uint64(shards)).astype(np.int64))
+
+
+def places_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some non-negative numbers, and the places that hold it, in their order."""
+    order = np.argsort(numbers, kind="stable")
+    first = np.flatnonzero(np.diff(numbers[order], prepend=-1))
     for places in np.split(order, first[1:]) if len(order) else []:
-        yield int(shard[places[0]]), places
+        yield int(numbers[places[0]]), places
+
+
+def found_in(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys that stand among sorted, distinct hashes, and where they stand there.
+
+    A table of the hashes' first bits rules out most other keys before the search.
+    """
+    first_bits = np.uint64(64 - HASH_TABLE_BITS)
+    table = np.zeros(1 << HASH_TABLE_BITS, dtype=bool)
+    table[hashes >> first_bits] = True
+    maybe = np.flatnonzero(table[keys >> first_bits])
+    place = np.minimum(np.searchsorted(hashes, keys[maybe]), len(hashes) - 1)
+    same = hashes[place] == keys[maybe]
+    return maybe[same], place[same]
 
 
 def rows_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -219,12 +238,13 @@ def drop_repeats(
             hot.append(span_hash(units.prefix, starts, starts + RUN))
             hot_ids.append(np.repeat(ids[found.documents[many]], found.runs[many]))
         keys, *columns, symbols = map(np.concatenate, zip(*sent))
+        packer = zstandard.ZstdCompressor(level=1)
         lengths = columns[-1].astype(np.int64) + RUN - 1
         begins = np.cumsum(lengths) - lengths
         for shard, at in by_shard(keys, shards):
             rows.append((shard, block, (keys[at] >> np.uint64(32)).astype(np.uint32).tobytes(),
                          *(column[at].tobytes() for column in columns),
-                         zstandard.compress(symbols[spread(begins[at], lengths[at])].tobytes(), 1), b"", b""))
+                         packer.compress(symbols[spread(begins[at], lengths[at])].tobytes()), b"", b""))
         if sum(map(len, hot)):
             hashes, ids = np.concatenate(hot), np.concatenate(hot_ids)
             order = np.lexsort((ids, hashes))
@@ -243,7 +263,7 @@ def drop_repeats(
             joined(table.column(name), dtype) for name, dtype in
             (("anchors", np.uint32), ("texts", np.uint64), ("ids", np.int64), ("starts", np.uint32), ("runs", np.uint8)))
         packed = filter(None, table.column("symbols").to_pylist())
-        symbols = np.frombuffer(b"".join(map(zstandard.decompress, packed)), dtype=symbol)
+        symbols = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, packed)), dtype=symbol)
         owners = np.repeat(np.array(table.column("block").to_pylist(), dtype=np.int64),
                            [len(one) // 8 for one in table.column("ids").to_pylist()])
         firsts = first_per_run(anchors, texts, ids, runs.astype(np.int64), symbols, kind.first_documents)
@@ -255,8 +275,7 @@ def drop_repeats(
         length = np.add.reduceat(removed, first).astype(np.uint32) if len(first) else np.zeros(0, np.uint32)
         segment, begins = segment[first], starts[segment[first]] + place[first].astype(np.uint32)
         rows = []
-        for block in np.unique(owners[segment]).tolist():
-            at = np.flatnonzero(owners[segment] == block)
+        for block, at in places_of(owners[segment]):
             rows.append((block, ids[segment[at]].tobytes(), begins[at].tobytes(), length[at].tobytes(), b"", b""))
         hashes, held = joined(table.column("hashes"), np.uint64), joined(table.column("firsts"), np.int64)
         if len(hashes):
@@ -294,8 +313,8 @@ def drop_repeats(
                 lengths = np.maximum(np.diff(units.bounds) - RUN + 1, 0)
                 every = spread(units.bounds[:-1], lengths)
                 keys = span_hash(units.prefix, every, every + RUN)
-                place = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
-                begins = every[(hashes[place] == keys) & (firsts[place] < np.repeat(own, lengths))]
+                at, place = found_in(keys, hashes)
+                begins = every[at[firsts[place] < np.repeat(own, lengths)[at]]]
                 np.add.at(change, begins, 1)
                 np.add.at(change, begins + RUN, -1)
             gone = np.cumsum(change[:-1]) > 0

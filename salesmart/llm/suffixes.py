@@ -66,8 +66,14 @@ def first_documents(symbols: np.ndarray, starts: np.ndarray, documents: np.ndarr
     at = starts[sequence]
     differs = np.zeros(len(at), dtype=bool)
     differs[:1] = True
-    for i in range(length):
-        column = symbols[at + i]
+    # Several symbols are compared at once, as one number; the last group may overlap the one before.
+    bits = int(symbols.max()).bit_length()
+    width = min(63 // bits, length)
+    packed = np.zeros(len(symbols) - width + 1, dtype=np.int64)
+    for i in range(width):
+        packed = packed << bits | symbols[i:len(packed) + i]
+    for i in [*range(0, length - width, width), length - width]:
+        column = packed[at + i]
         differs[1:] |= column[1:] != column[:-1]
     firsts = np.flatnonzero(differs)
     least = np.minimum.reduceat(documents[sequence], firsts)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from salesmart.llm import fm_index, suffixes
-from salesmart.llm.repeats import BYTES, WORDS, drop_repeats
+from salesmart.llm.repeats import BYTES, WORDS, drop_repeats, found_in
 from tests.llm.texts import frame, prose
 
 
@@ -59,6 +59,28 @@ def test_suffixes_are_in_order(alphabet):
         assert suffixes.suffix_order(symbols).tolist() == sorted(range(n), key=lambda i: symbols[i:].tolist())
 
 
+@pytest.mark.parametrize("alphabet", [1, 3, 255, 1 << 16])
+@pytest.mark.parametrize("length", [1, 7, 50])
+def test_equal_runs_get_their_first_document(alphabet, length):
+    draw = np.random.default_rng(length)
+    symbols = np.tile(draw.integers(1, alphabet + 1, 90), 3)
+    symbols[100] = alphabet
+    starts, documents = np.arange(len(symbols) - length + 1), draw.permutation(len(symbols) - length + 1)
+    first = {}
+    for start, document in zip(starts, documents):
+        run = tuple(symbols[start:start + length])
+        first[run] = min(document, first.get(run, document))
+    found = suffixes.first_documents(symbols, starts, documents, length)
+    assert found.tolist() == [first[tuple(symbols[start:start + length])] for start in starts]
+
+
+def test_hashes_are_found_among_others():
+    hashes = np.array([3, 1 << 43, (1 << 64) - 1], dtype=np.uint64)
+    keys = np.array([4, (1 << 64) - 1, 3, 3, (1 << 43) + 1], dtype=np.uint64)
+    at, place = found_in(keys, hashes)
+    assert at.tolist() == [1, 2, 3] and place.tolist() == [2, 0, 0]
+
+
 def test_index_counts_every_pattern():
     draw = np.random.default_rng(5)
     symbols = draw.integers(1, 4, 500)
