@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from salesmart.config import Stager
 
 NUMBERS = ("discount", "log_price", "log_quantity")
+#: Lines that one task holds while the model is fitted.
+LINES_PER_TASK = 500_000
 
 
 def order_features(enriched: DataFrame) -> DataFrame:
@@ -45,15 +47,19 @@ def loss_model(hashed_features: int = 1 << 16) -> Pipeline:
         hasher, joined, LogisticRegression(labelCol="label", regParam=1e-3, standardization=False, maxIter=30)])
 
 
-def predict_loss_lines(spark: SparkSession, enriched: DataFrame) -> DataFrame:
+def predict_loss_lines(spark: SparkSession, enriched: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Score the lines of the latest order year with a model of all lines of earlier years.
 
     Returns row_id, loss_probability and is_loss; nothing if there are no earlier years.
     """
     lines = Stager(spark, "losses").stage(order_features(enriched), "features")
-    first, latest = lines.agg(F.min("order_year"), F.max("order_year")).first()
+    first, latest, count = lines.agg(F.min("order_year"), F.max("order_year"), F.count("*")).first()
     if first == latest:
         return lines.select("row_id", F.lit(0.0).alias("loss_probability"), "is_loss").where(F.lit(False))
     earlier = lines.where(F.col("order_year") < latest).withColumn("label", F.col("is_loss").cast("double"))
+    tasks = count // lines_per_task + 1
+    if tasks > earlier.rdd.getNumPartitions():
+        # Features take far more room in memory than in the stored files, by whose size tasks are cut.
+        earlier = earlier.repartition(tasks)
     scored = loss_model().fit(earlier).transform(lines.where(F.col("order_year") == latest))
     return scored.select("row_id", vector_to_array("probability")[1].alias("loss_probability"), "is_loss")

@@ -45,6 +45,22 @@ def test_years_with_one_outcome(spark, profit, expected):
     assert [(r.row_id, r.loss_probability, r.is_loss) for r in out] == [(3, expected, True)]
 
 
+def test_training_lines_are_spread_by_their_number(spark, monkeypatch):
+    fitted = []
+    model_of = losses.loss_model
+
+    class Watched:
+        def fit(self, lines):
+            fitted.append(lines.rdd.getNumPartitions())
+            return model_of().fit(lines)
+
+    monkeypatch.setattr(losses, "loss_model", Watched)
+    earlier = [{"row_id": i, "profit": Decimal(i % 2 * 2 - 1)} for i in range(1, 31)]
+    latest = {"row_id": 31, "order_date": "1/2/2017", "ship_date": "2/2/2017"}
+    assert losses.predict_loss_lines(spark, enriched(spark, *earlier, latest), lines_per_task=1).count() == 1
+    assert fitted == [32]
+
+
 def test_one_year_or_none_gives_nothing(spark):
     assert losses.predict_loss_lines(spark, enriched(spark, {"row_id": 1})).isEmpty()
     assert losses.predict_loss_lines(spark, enriched(spark, {"row_id": None})).isEmpty()
