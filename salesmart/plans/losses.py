@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.config import Stager
+from salesmart.config import Stager, scratch_path
 
 NUMBERS = ("discount", "log_price", "log_quantity")
 #: Lines that one task holds while the model is fitted.
@@ -61,5 +61,9 @@ def predict_loss_lines(spark: SparkSession, enriched: DataFrame, lines_per_task:
     if tasks > earlier.rdd.getNumPartitions():
         # Features take far more room in memory than in the stored files, by whose size tasks are cut.
         earlier = earlier.repartition(tasks)
-    scored = loss_model().fit(earlier).transform(lines.where(F.col("order_year") == latest))
+    # A fitted model keeps a summary with the session in it, which cannot be sent to tasks once the session has observed
+    # a query. Stored and read again, it has none.
+    path = scratch_path(spark, "loss-model")
+    loss_model().fit(earlier).save(path)
+    scored = PipelineModel.load(path).transform(lines.where(F.col("order_year") == latest))
     return scored.select("row_id", vector_to_array("probability")[1].alias("loss_probability"), "is_loss")

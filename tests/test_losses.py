@@ -4,7 +4,7 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from salesmart.plans import losses, model, queries
@@ -61,6 +61,14 @@ def test_training_lines_are_spread_by_their_number(spark, monkeypatch):
     assert fitted == [32]
 
 
+def test_lines_are_scored_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    latest = {"row_id": 3, "order_date": "1/2/2017", "ship_date": "2/2/2017"}
+    assert losses.predict_loss_lines(spark, enriched(spark, {"row_id": 1}, {"row_id": 2}, latest)).collect()
+
+
 def test_one_year_or_none_gives_nothing(spark):
     assert losses.predict_loss_lines(spark, enriched(spark, {"row_id": 1})).isEmpty()
     assert losses.predict_loss_lines(spark, enriched(spark, {"row_id": None})).isEmpty()
